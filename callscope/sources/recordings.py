@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from callscope.functions.columns import file_name_of
 
 KEY = "audio_filename"
+# Paths handed to one binaryFile read, and so rows of one broadcast path
+# table (about 200 bytes each).
+PATHS_PER_READ = 100_000
 
 
 def best_copies(listing: DataFrame) -> DataFrame:
@@ -36,28 +39,40 @@ def recording_paths(listing: DataFrame, calls: DataFrame) -> DataFrame:
     return calls.select(KEY).join(best, KEY, "left")
 
 
-def binary_file_recordings(spark: SparkSession, listing: DataFrame
+def binary_file_recordings(spark: SparkSession, listing: DataFrame,
+                           paths_per_read: int = PATHS_PER_READ
                            ) -> Callable[[DataFrame], DataFrame]:
     """A loader: calls -> (audio_filename, path, content) via ``binaryFile``.
 
     Only the chosen paths of the given calls are read, so a run loads just
-    the files it needs.  The path list of one batch of calls is passed to
-    the reader (it is bounded by the batch size); paths are matched to the
-    listing exactly rather than through the reader's URL-encoded file name.
+    the files it needs.  The path list of one batch of calls (bounded by the
+    batch size) is passed to the reader in pieces of at most
+    ``paths_per_read`` paths; each piece's path table is broadcast to the
+    file rows, so the recording bytes are never shuffled and no broadcast
+    exceeds ``paths_per_read`` rows.
     """
 
     def load(calls: DataFrame) -> DataFrame:
         paths = recording_paths(listing, calls).where(
             F.col("path").isNotNull())
-        wanted = [r.path for r in paths.select("path").distinct().collect()]
+        wanted = sorted(r.path for r in paths.select("path").distinct()
+                        .collect())
         if not wanted:
             return paths.withColumn("content", F.lit(None).cast("binary"))
-        files = (spark.read.format("binaryFile")
-                 .option("ignoreMissingFiles", "true").load(wanted)
-                 .select(file_name_of().alias(KEY), "content"))
-        # The reader may qualify paths (file:/...), so match on the file
-        # name, which is the call key; the path table is one row per call
-        # of the batch, so broadcasting it keeps the content unshuffled.
-        return files.join(F.broadcast(paths), KEY)
+        parts = []
+        for i in range(0, len(wanted), paths_per_read):
+            piece = wanted[i:i + paths_per_read]
+            files = (spark.read.format("binaryFile")
+                     .option("ignoreMissingFiles", "true").load(piece)
+                     .select(file_name_of().alias(KEY), "content"))
+            # The reader may qualify paths (file:/...), so match on the
+            # file name, which is the call key.
+            mine = (paths if len(wanted) <= paths_per_read
+                    else paths.where(F.col("path").isin(piece)))
+            parts.append(files.join(F.broadcast(mine), KEY))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     return load
