@@ -96,3 +96,42 @@ def register_parquet_table(spark: SparkSession, name: str, path: str,
             spark.createDataFrame([], schema).write.parquet(path)
         spark.catalog.createTable(name, path=path, source="parquet")
     return name
+
+
+def append_groups(df: DataFrame, group_col: str, target: str,
+                  schema: T.StructType) -> list:
+    """Append ``df`` as one commit per value of ``group_col``, in order.
+
+    For a Parquet folder, one job writes every group to the shared work
+    folder as its own file (all rows of a group go to one task), and each
+    file is then moved into the table, group by group: a reader sees a
+    group completely or not at all, and a stop leaves every earlier group
+    committed.  A catalog table gets one append per group.  Returns the
+    committed group values.
+    """
+    spark = df.sparkSession
+    groups = sorted(r[0] for r in df.select(group_col).distinct().collect())
+    if not is_path(target):
+        for g in groups:
+            append(df.where(F.col(group_col) == g), target, schema)
+        return groups
+    staging = new_work_dir(spark, "commit-groups")
+    out = conform(df, T.StructType(schema.fields + [df.schema[group_col]]))
+    (out.repartition(F.col(group_col)).write.partitionBy(group_col)
+     .parquet(staging))
+    jvm = spark.sparkContext._jvm
+    Path = jvm.org.apache.hadoop.fs.Path
+    fs = Path(target).getFileSystem(
+        spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(Path(target)):
+        spark.createDataFrame([], schema).write.parquet(target)
+    for g in groups:
+        folder = Path(f"{staging}/{group_col}={g}")
+        if not fs.exists(folder):
+            continue
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if name.endswith(".parquet"):
+                fs.rename(status.getPath(),
+                          Path(f"{target}/group-{g}-{name}"))
+    return groups

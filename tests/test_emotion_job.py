@@ -103,6 +103,13 @@ def test_run_scores_valid_calls_and_resumes(spark, calls):
                 .where("n > 1").count())
     assert per_call == 0
     assert run.commits == 4
+    # Each commit is one file in the table folder with at most two calls.
+    files = [f for f in os.listdir(target) if f.startswith("group-")]
+    assert len(files) == 4
+    for f in files:
+        calls_in = spark.read.parquet(os.path.join(target, f)).select(
+            "audio_filename").distinct().count()
+        assert 1 <= calls_in <= 2
     reasons = {(r.audio_filename, r.stage) for r in run.rejects.collect()}
     assert ("broken.wav", "call") in reasons or any(
         n == "broken.wav" for n, _ in reasons)
