@@ -158,12 +158,13 @@ def resample(x: np.ndarray, rate: int, target: int, start: int, stop: int,
             if j0 >= b1:
                 continue
             count = (b1 - 1 - j0) // phases + 1
-            off = (j0 * rate) // target - in_lo
-            acc = np.zeros(count)
-            for k, t in enumerate(taps):
-                o = off + int(t)
-                acc += w[p, k] * win[o:o + (count - 1) * stride + 1:stride]
-            out[j0 - start:b1 - start:phases] = acc
+            first = (j0 * rate) // target - in_lo + int(taps[0])
+            # Row i of the view is the input window of output j0 + i*phases.
+            view = np.lib.stride_tricks.as_strided(
+                win[first:], shape=(count, taps.size),
+                strides=(stride * win.itemsize, win.itemsize),
+                writeable=False)
+            out[j0 - start:b1 - start:phases] = view @ w[p]
     return out
 
 
