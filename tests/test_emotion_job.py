@@ -136,3 +136,20 @@ def test_broken_model_fails_before_writing(spark, calls):
     with pytest.raises(RuntimeError):
         ej.run_emotions(spark, segments, target, load, broken_model)
     assert not os.path.exists(target)
+
+
+def test_small_broadcast_bound_gives_the_same_rows(spark, calls, monkeypatch):
+    """Waves shrink to keep each manifest under the bound; a group larger
+    than the bound on its own still runs, joined without a broadcast."""
+    segments, load, tmp = calls
+    cols = ["audio_filename", "speaker", "text", "start", "end",
+            "emotion_label", "confidence"]
+    wide = ej.run_emotions(spark, segments, str(tmp / "wide"), load,
+                           length_model, calls_per_commit=2).rows
+    monkeypatch.setattr(ej, "BROADCAST_MANIFEST_ROWS", 3)
+    narrow = ej.run_emotions(spark, segments, str(tmp / "narrow"), load,
+                             length_model, calls_per_commit=2)
+    got = narrow.rows.select(*cols)
+    assert narrow.commits == 4
+    assert got.exceptAll(wide.select(*cols)).count() == 0
+    assert wide.select(*cols).exceptAll(got).count() == 0
