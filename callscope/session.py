@@ -7,8 +7,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every callscope job relies on: wall-clock UTC arithmetic, adaptive
-# execution (partition coalescing and skew-join splitting), and no web UI.
+# execution (partition coalescing and skew-join splitting), Arrow batches
+# capped by bytes (a recording row can hold hundreds of megabytes, so a
+# record-count cap alone could hand one Python worker gigabytes), and no
+# web UI.
 BASE_CONF = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
