@@ -153,3 +153,22 @@ def test_small_broadcast_bound_gives_the_same_rows(spark, calls, monkeypatch):
     assert narrow.commits == 4
     assert got.exceptAll(wide.select(*cols)).count() == 0
     assert wide.select(*cols).exceptAll(got).count() == 0
+
+
+def test_catalog_table_target(spark, calls):
+    """A catalog table gets one append per commit group and resumes."""
+    segments, load, _tmp = calls
+    name = "emotions_catalog_check"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    run = ej.run_emotions(spark, segments, name, load, length_model,
+                          calls_per_commit=3)
+    assert run.commits == 3
+    assert spark.table(name).count() == 7 * 4
+    again = ej.run_emotions(spark, segments, name, load, length_model,
+                            calls_per_commit=3)
+    assert again.commits == 0
+    assert spark.table(name).count() == 7 * 4
+    per_call = (spark.table(name).groupBy("audio_filename")
+                .agg(F.countDistinct("processing_timestamp").alias("n"))
+                .where("n > 1").count())
+    assert per_call == 0
