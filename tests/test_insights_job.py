@@ -94,3 +94,26 @@ def test_registry_merge_is_idempotent(spark, tmp_path):
     second = sorted(map(tuple, job.merge_registry_into(
         spark, target, meta).rows.collect()))
     assert first == second
+
+
+def test_catalog_table_gets_billing_column(spark):
+    """An older catalog table without billing_mentioned is migrated in
+    place; its rows read NULL there and new rows are appended by name."""
+    seg, meta = _tables(spark)
+    name = "insights_catalog_check"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    old = spark.createDataFrame(
+        [("a.wav", "neutral", "neutral", "neutral", "old topic", "no",
+          "{}", None, None)],
+        "file_name string, overall_sentiment string, provider_sentiment "
+        "string, patient_sentiment string, call_topic string, "
+        "issue_resolved string, raw_llm_response string, call_date date, "
+        "provider_id string")
+    old.write.saveAsTable(name)
+    run = job.update_insights(spark, seg, meta, name, echo_model)
+    assert {r.file_name for r in run.rows.collect()} == {"bx.wav", "c.wav"}
+    table = {r.file_name: r for r in spark.table(name).collect()}
+    assert "billing_mentioned" in spark.table(name).columns
+    assert table["a.wav"].billing_mentioned is None
+    assert table["a.wav"].call_topic == "old topic"
+    assert table["c.wav"].billing_mentioned == "no"
