@@ -76,3 +76,25 @@ def test_chat_client_retries_rate_limits_only():
 
     with pytest.raises(urllib.error.HTTPError):
         ChatCompletionClient("http://endpoint", send=denied, backoff=0)("p")
+
+
+class UpperModel:
+    """Stub language model for the test: replies with the prompt in capitals."""
+
+    def __call__(self, prompt, request_id=None):
+        return prompt.upper()
+
+
+def upper_model():
+    return UpperModel()
+
+
+def test_completion_is_callable_from_sql(spark):
+    from callscope.operators.llm import register_sql_function
+    register_sql_function(spark, "complete_test", upper_model)
+    spark.createDataFrame([("a", "hi"), ("b", None)], "k string, p string"
+                          ).createOrReplaceTempView("prompts_test")
+    rows = {r.k: r.c for r in spark.sql(
+        "SELECT k, complete_test(p, k) AS c FROM prompts_test").collect()}
+    assert rows["a"]["response"] == "HI" and rows["a"]["error"] is None
+    assert rows["b"]["response"] is None
