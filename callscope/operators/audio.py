@@ -261,7 +261,7 @@ def _window_deviation(seg, seg_lo, y, j0, rate, target, margin_s, peak):
 
 # --- per-segment stages ------------------------------------------------------
 
-def verdict(n: int, all_zero: bool, rms: float | None,
+def validity(n: int, all_zero: bool, rms: float | None,
             min_samples: int = MIN_SAMPLES, max_samples: int = MAX_SAMPLES,
             rms_floor: float = RMS_FLOOR) -> str:
     """Validity of a chunk; the first matching rule wins."""
@@ -416,7 +416,7 @@ def score_segments(recordings: DataFrame, model_factory: Callable,
                     if inb:
                         vals["samples"] = n
                         if n < min_samples or n > max_samples:
-                            vals["reason"] = verdict(n, False, None,
+                            vals["reason"] = validity(n, False, None,
                                                      min_samples, max_samples,
                                                      rms_floor)
                         else:
@@ -426,7 +426,7 @@ def score_segments(recordings: DataFrame, model_factory: Callable,
                             if scale != 1.0:
                                 chunk = chunk / np.float32(scale)
                             n, zero, rms, peak = wav.chunk_stats(chunk)
-                            reason = verdict(n, zero, rms, min_samples,
+                            reason = validity(n, zero, rms, min_samples,
                                              max_samples, rms_floor)
                             vals.update(all_zero=zero, rms=rms, peak=peak,
                                         reason=reason)
@@ -549,7 +549,7 @@ def validation_reason(n="samples", all_zero="all_zero", rms="rms",
                       min_samples: int = MIN_SAMPLES,
                       max_samples: int = MAX_SAMPLES,
                       rms_floor: float = RMS_FLOOR):
-    """Catalyst form of :func:`verdict`."""
+    """Catalyst form of :func:`validity`."""
     n, z, r = F.col(n), F.col(all_zero), F.col(rms)
     return (F.when(n < min_samples, "Too short")
             .when(n > max_samples, "Too long")
