@@ -58,6 +58,11 @@ def _firsts(df: DataFrame) -> DataFrame:
     return df.groupBy(KEY).agg(F.min("first_at").alias("first_at"))
 
 
+def _of_calls(df: DataFrame, calls: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose call is in ``calls`` (NULL names match)."""
+    return df.join(calls, df[KEY].eqNullSafe(calls[KEY]), "left_semi")
+
+
 def hourly_counts(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     """Hourly counts from (call, ingested_at, n) rows and each call's first
     row time.  NULL file names form one group, as in SQL grouping."""
@@ -88,13 +93,17 @@ class HourlyUpdater:
         state.write_batch(agg, self.rows_dir, batch_id, "day")
         state.write_batch(agg.groupBy(KEY).agg(F.min(TS).alias("first_at")),
                           self.firsts_dir, batch_id)
-        firsts = sinks.stage(_firsts(state.read_upto(
-            spark, self.firsts_dir, FIRSTS, batch_id)), "hourly-firsts")
-        before = _firsts(state.read_upto(spark, self.firsts_dir, FIRSTS,
-                                         batch_id - 1))
+        # First-row times are looked up only for the calls that need them:
+        # the batch's calls (to find first rows that moved earlier) and the
+        # calls present in the affected days.
+        store = state.read_upto(spark, self.firsts_dir, FIRSTS, batch_id)
+        batch_calls = agg.select(KEY).distinct()
+        firsts_now = _firsts(_of_calls(store, batch_calls))
+        before = _firsts(_of_calls(state.read_upto(
+            spark, self.firsts_dir, FIRSTS, batch_id - 1), batch_calls))
         # Calls whose first row moved earlier: rows in
         # (new first + 1 day, old first + 1 day] may have become late.
-        moved = firsts.alias("n").join(
+        moved = firsts_now.alias("n").join(
             before.alias("o"), F.col("n." + KEY).eqNullSafe(F.col("o." + KEY))
         ).where(F.col("n.first_at") < F.col("o.first_at")).select(
             F.explode(F.sequence(
@@ -106,8 +115,10 @@ class HourlyUpdater:
         affected = [r.day for r in days.collect()]
         if not affected:
             return
-        rows = state.read_upto(spark, self.rows_dir, ROWS, batch_id).where(
-            F.col("day").isin(affected))
+        rows = sinks.stage(state.read_upto(
+            spark, self.rows_dir, ROWS, batch_id).where(
+            F.col("day").isin(affected)), "hourly-rows")
+        firsts = _firsts(_of_calls(store, rows.select(KEY).distinct()))
         result = hourly_counts(rows, firsts).withColumn(
             "day", F.to_date("window_start"))
         staged = sinks.stage(result, "hourly-days")
