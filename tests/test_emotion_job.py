@@ -172,3 +172,25 @@ def test_catalog_table_target(spark, calls):
                 .agg(F.countDistinct("processing_timestamp").alias("n"))
                 .where("n > 1").count())
     assert per_call == 0
+
+
+def _shuffled_columns(df):
+    """Column lists of the rows each Exchange in the physical plan moves."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    return [lines[i + 1] for i, line in enumerate(lines[:-1])
+            if "Exchange hashpartitioning" in line
+            or "Exchange RoundRobinPartitioning" in line
+            or "Exchange SinglePartition" in line]
+
+
+def test_recording_bytes_are_never_shuffled(spark, calls):
+    from callscope.operators import audio
+    segments, load, _tmp = calls
+    wanted = segments.select("audio_filename").distinct()
+    man = ej.manifest(segments, wanted)
+    scored = audio.score_segments(
+        load(wanted).join(F.broadcast(man), "audio_filename")
+        .drop("_piece"), length_model, "audio_filename")
+    moved = _shuffled_columns(scored)
+    assert not any("content#" in cols for cols in moved), moved
+    assert scored.count() > 0
