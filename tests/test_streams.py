@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import HealthCheck, Phase, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from callscope import schemas
@@ -137,3 +139,32 @@ def test_closing_uses_exactly_the_on_time_rows(spark, tmp_path):
     assert late.count() == src.count() - on_time.count()
     reasons = {r.reason for r in late.collect()}
     assert reasons == {"no ingest time", "after closing time"}
+
+
+@settings(max_examples=4, deadline=None, database=None,
+          phases=[Phase.explicit, Phase.generate],
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(order=st.permutations(list(range(5))))
+def test_hourly_counts_for_any_file_order(spark, tmp_path, order):
+    """The same five files in any order give the counts of the SQL; early
+    rows that arrive last turn earlier-seen rows late."""
+    import uuid
+    base = tmp_path / uuid.uuid4().hex
+    full, _ = _source(spark, base, newest_first=False)
+    files = sorted(p for p in (base / "source").iterdir()
+                   if p.suffix == ".parquet")
+    src = base / "shuffled"
+    src.mkdir()
+    for rank, i in enumerate(order):
+        if i < len(files):
+            (src / f"part-{rank:03d}.parquet").write_bytes(
+                files[i].read_bytes())
+    stream = (spark.readStream.schema(schemas.SEGMENTS)
+              .option("maxFilesPerTrigger", 1).parquet(str(src)))
+    target = str(base / "hourly")
+    _await(hourly.start_hourly_stream(
+        stream, target, str(base / "cp"), str(base / "state"),
+        trigger={"availableNow": True}))
+    assert_same_rows(hourly.read_hourly(spark, target),
+                     _duck_folder(base, full),
+                     hourly.STREAM_INGEST_HOURLY_SQL)
