@@ -141,15 +141,9 @@ def test_closing_uses_exactly_the_on_time_rows(spark, tmp_path):
     assert reasons == {"no ingest time", "after closing time"}
 
 
-@settings(max_examples=4, deadline=None, database=None,
-          phases=[Phase.explicit, Phase.generate],
-          suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(order=st.permutations(list(range(5))))
-def test_hourly_counts_for_any_file_order(spark, tmp_path, order):
-    """The same five files in any order give the counts of the SQL; early
-    rows that arrive last turn earlier-seen rows late."""
-    import uuid
-    base = tmp_path / uuid.uuid4().hex
+def _shuffled(spark, base, order):
+    """The five source files copied in the given order; (full table path,
+    stream over the copies)."""
     full, _ = _source(spark, base, newest_first=False)
     files = sorted(p for p in (base / "source").iterdir()
                    if p.suffix == ".parquet")
@@ -161,6 +155,23 @@ def test_hourly_counts_for_any_file_order(spark, tmp_path, order):
                 files[i].read_bytes())
     stream = (spark.readStream.schema(schemas.SEGMENTS)
               .option("maxFilesPerTrigger", 1).parquet(str(src)))
+    return full, stream
+
+
+ORDER_SETTINGS = settings(
+    max_examples=4, deadline=None, database=None,
+    phases=[Phase.explicit, Phase.generate],
+    suppress_health_check=[HealthCheck.function_scoped_fixture])
+
+
+@ORDER_SETTINGS
+@given(order=st.permutations(list(range(5))))
+def test_hourly_counts_for_any_file_order(spark, tmp_path, order):
+    """The same five files in any order give the counts of the SQL; early
+    rows that arrive last turn earlier-seen rows late."""
+    import uuid
+    base = tmp_path / uuid.uuid4().hex
+    full, stream = _shuffled(spark, base, order)
     target = str(base / "hourly")
     _await(hourly.start_hourly_stream(
         stream, target, str(base / "cp"), str(base / "state"),
@@ -168,3 +179,18 @@ def test_hourly_counts_for_any_file_order(spark, tmp_path, order):
     assert_same_rows(hourly.read_hourly(spark, target),
                      _duck_folder(base, full),
                      hourly.STREAM_INGEST_HOURLY_SQL)
+
+
+@ORDER_SETTINGS
+@given(order=st.permutations(list(range(5))))
+def test_transcripts_for_any_file_order(spark, tmp_path, order):
+    import uuid
+    base = tmp_path / uuid.uuid4().hex
+    full, stream = _shuffled(spark, base, order)
+    target = str(base / "transcripts")
+    _await(transcripts.start_transcript_stream(
+        stream, target, str(base / "cp"), str(base / "state"), buckets=3,
+        trigger={"availableNow": True}))
+    assert_same_rows(transcripts.read_transcripts(spark, target),
+                     _duck_folder(base, full),
+                     transcripts.STREAM_TRANSCRIPTS_SQL)
