@@ -247,9 +247,9 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def work(row, texts):
         encoded = _tokenizer(shared).encode_batch(texts)
-        return row, [np.frombuffer(b"".join(x), "<u4") for x in encoded]
+        return row, [np.frombuffer(b"".join(x), "<i4") for x in encoded]
 
-    return map_texts(rows, f"row {kind}, ids array<long>", work)
+    return map_texts(rows, f"row {kind}, ids array<int>", work)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:

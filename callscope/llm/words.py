@@ -63,22 +63,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class _Powers:
-    """Powers of the hash's odd multiplier and their inverses modulo 2^64."""
+_POWERS: list[np.ndarray] = [np.zeros(0, np.uint64)] * 2
 
-    def __init__(self):
-        self.up = self.down = np.zeros(0, np.uint64)
 
-    def grow(self, n: int) -> None:
-        if n > len(self.up):
-            size = max(n, 2 * PIECE_BYTES)
-            inverse = pow(_STEP, -1, 1 << 64)
-            self.up, self.down = (
-                np.cumprod(np.full(size, k, dtype=np.uint64))
-                for k in (_STEP, inverse))
-
-
-_POWERS = _Powers()
+def powers(n: int) -> list[np.ndarray]:
+    """At least the first n powers, from the first on, of the hashes' odd
+    multiplier, and their inverses modulo 2^64."""
+    if n > len(_POWERS[0]):
+        size = max(n, 2 * PIECE_BYTES)
+        _POWERS[:] = (np.cumprod(np.full(size, k, dtype=np.uint64))
+                      for k in (_STEP, pow(_STEP, -1, 1 << 64)))
+    return _POWERS
 
 
 def _pieces(raw: np.ndarray, is_word: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -108,12 +103,12 @@ def split_words(texts: Sequence[str | None], kind: WordClass) -> Words:
         start, end = edge[::2], edge[1::2]
         if not len(start):
             continue
-        _POWERS.grow(len(piece))
+        up, down = powers(len(piece))
         # Sums over the whole piece; the difference at a word's two ends,
         # moved back to the first power, depends on the word alone.
         total = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(kind.values[piece] * _POWERS.up[:len(piece)], out=total[1:])
-        code = (total[end] - total[start]) * _POWERS.down[start]
+        np.cumsum(kind.values[piece] * up[:len(piece)], out=total[1:])
+        code = (total[end] - total[start]) * down[start]
         starts.append(start + at)
         ends.append(end + at)
         codes.append(mix(code + (end - start).astype(np.uint64)))
