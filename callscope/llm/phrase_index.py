@@ -24,7 +24,7 @@ from callscope.sources.tables import read_table, table_path
 
 WINDOW_WORDS = 10
 # Characters of text in a shard, and empty positions between its documents.
-SHARD_CHARS = 8_000_000
+SHARD_CHARS = 3_000_000
 GAP = 64
 # Item words sent to the tasks at once, and candidate positions held there.
 BLOCK_WORDS = 1_000_000
@@ -158,9 +158,9 @@ def _matches(index: DataFrame, ids: list[str | None], windows: Windows,
     def run(batches):
         ids, wanted = shared.value
         for batch in batches:
-            for shard, first, *postings in zip(
-                    *(batch.column(c).to_pylist() for c in (
-                        "shard", "first", "terms", "starts", "positions"))):
+            for i in range(batch.num_rows):  # one shard at a time
+                shard, first, *postings = (c[i].as_py()
+                                           for c in batch.columns)
                 first = np.array(first)
                 start_of = first[:-1] + GAP * np.arange(len(first) - 1)
                 found = list(Postings(*postings).search(wanted, reach))
