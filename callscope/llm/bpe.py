@@ -24,7 +24,7 @@ from callscope.llm.rows import map_texts, read_documents
 
 VOCABULARY = "word_bpe_49k.json"
 # Encoded text pieces kept per Python worker, about 200 bytes each.
-CACHE_PIECES = 800_000
+CACHE_PIECES = 400_000
 # Cells of the symbol table of words merged together.
 MERGE_CELLS = 1 << 20
 
