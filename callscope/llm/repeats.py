@@ -194,9 +194,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS,
                                                  F.lit(True).alias("copy"))
     # Symbols that at least two different texts have, listed by document.
     symbols = stage(_symbol_table(rows, window, rounds), "symbols")
-    shared = symbols.groupBy("name").agg(
+    # Staged, so that the join below can split names that very many have.
+    shared = stage(symbols.groupBy("name").agg(
         F.min("text_key").alias("a"), F.max("text_key").alias("b")).where(
-        F.col("a") != F.col("b")).select("name")
+        F.col("a") != F.col("b")).select("name"), "shared")
     listed = symbols.join(shared, "name").groupBy("doc_id", "text_key").agg(
         F.collect_set("name").alias("shared"))
     known = stage(listed.join(copies, ["doc_id", "text_key"], "full"), "known")
@@ -204,9 +205,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS,
                           ["doc_id", "text_key"], "left").where(
         F.col("doc_id").isNotNull())
     windows = stage(_windows(open_rows, window, rounds), "windows")
-    least = windows.groupBy("hash", "check").agg(
+    least = stage(windows.groupBy("hash", "check").agg(
         F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where(
-        F.col("least") < F.col("most")).drop("most")
+        F.col("least") < F.col("most")).drop("most"), "least")
     found = windows.join(least, ["hash", "check"]).where(
         F.col("doc_id") > F.col("least"))
     removed = found.groupBy("doc_id", "text_key").agg(
