@@ -99,15 +99,16 @@ def _following(ids: DataFrame, width: int, levels: int = 3) -> DataFrame:
                               .alias("next_id"))
 
 
-def with_next(docs: DataFrame, column: str) -> DataFrame:
-    """Add struct ``next``: ``column`` of the next row by ascending doc_id,
-    and for the last row that of the first.
+def with_next(docs: DataFrame, value: Column) -> DataFrame:
+    """(doc_id, own, next): ``value`` of each row and of the next one by
+    ascending doc_id; after the last row comes the first.
 
     Rows lie in ranges of ids, so each text is shuffled once.  Only the last
     row of a range takes its successor from another one.  Rows without doc_id
     follow each other.
     """
-    rows = docs.withColumn("_range", F.floor(F.col("doc_id") / ID_BUCKET))
+    rows = docs.select("doc_id", value.alias("own"), F.floor(
+        F.col("doc_id") / ID_BUCKET).alias("_range"))
     ids = docs.select("doc_id").where(F.col("doc_id").isNotNull())
     firsts = ids.groupBy(F.floor(F.col("doc_id") / ID_BUCKET).alias("_range")
                          ).agg(F.min("doc_id").alias("id"))
@@ -119,12 +120,13 @@ def with_next(docs: DataFrame, column: str) -> DataFrame:
         "_range", F.coalesce("_next_id", "_least").alias("_next_id")),
         "ranges")
     # The row each range goes on with.  Repeated ids give one of their rows.
-    heads = docs.join(after.select("_next_id"),
-                      F.col("doc_id") == F.col("_next_id")).groupBy(
-        "_next_id").agg(F.min(column).alias("_beyond"))
+    # The value is computed after the join, for these rows only.
+    heads = stage(docs.join(after.select("_next_id"), F.col("doc_id")
+                            == F.col("_next_id")), "range-heads")
+    heads = heads.groupBy("_next_id").agg(F.min(value).alias("_beyond"))
     beyond = after.join(heads, "_next_id").drop("_next_id")
-    own = Window.partitionBy("_range").orderBy("doc_id", column)
-    return rows.withColumn("next", F.lead(column).over(own)).join(
+    own = Window.partitionBy("_range").orderBy("doc_id", "own")
+    return rows.withColumn("next", F.lead("own").over(own)).join(
         beyond, "_range", "left").withColumn(
         "next", F.coalesce("next", "_beyond")).drop("_range", "_beyond")
 
@@ -134,9 +136,9 @@ def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
     replaced by the start of the next document, and measure how alike the
     fingerprints of the two texts and of the next document are."""
     docs = read_documents(spark, folder)
-    text = F.coalesce("text", F.lit("")).alias("text")
-    rows = with_next(docs.select("doc_id", F.struct(
-        text, signatures(F.col("text")).alias("spots")).alias("own")), "own")
+    rows = with_next(docs.select("doc_id", "text"), F.struct(
+        F.coalesce("text", F.lit("")).alias("text"),
+        signatures(F.col("text")).alias("spots")))
     half = F.floor(F.length("own.text") / 2).cast("int")
     rows = rows.select(
         "doc_id", F.length("own.text").cast("long").alias("n_chars"),
