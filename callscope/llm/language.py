@@ -25,7 +25,7 @@ CENTROIDS = 4
 SAMPLE_PER_LANGUAGE = 500
 # A text is rejected below this share of the least cosine that labelled texts
 # of similar length reach.
-REJECT_SHARE = 0.25
+REJECT_SHARE = 0.4
 UNKNOWN = "und"
 
 _CLASS = np.zeros(128, np.uint32)

@@ -173,8 +173,11 @@ def drop_seen_lines(docs: DataFrame, runs: LineRuns,
     that repeat only within the batch stay."""
     keys = stage(line_keys(docs, min_chars), "lines")
     known = runs.rows()
-    fresh = keys if known is None else keys.join(known, "key", "left_anti")
-    dropped = keys.exceptAll(fresh)
+    if known is None:
+        fresh, dropped = keys, keys.limit(0)
+    else:
+        fresh = keys.join(known, "key", "left_anti").select(*keys.columns)
+        dropped = keys.join(known, "key", "left_semi")
     cleaned = stage(drop_lines(docs, dropped, min_chars), "cleaned")
     runs.add(fresh)
     return cleaned
