@@ -26,15 +26,18 @@ def single_line_object(reply="raw_llm_response") -> Column:
 
 
 def is_json_object(text) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.json_object_keys(col(text)).isNotNull()
+    """True when the text parses as a JSON object by the strict rules: no
+    single quotes and no raw control characters in strings."""
+    strict = F.from_json(col(text), "map<string,string>",
+                         {"allowSingleQuotes": "false"})
+    return F.json_object_keys(col(text)).isNotNull() & strict.isNotNull()
 
 
 def from_first_brace(reply="raw_llm_response") -> Column:
     """The reply from its first '{' on; NULL without one."""
     r = col(reply)
     pos = F.instr(r, "{")
-    return F.when(pos > 0, F.substring(r, pos, 1 << 30))
+    return F.when(pos > 0, F.substr(r, pos))
 
 
 def parse_reply(reply="raw_llm_response") -> Column:

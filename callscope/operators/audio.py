@@ -59,7 +59,7 @@ def _iter_recordings(batches: Iterator[pa.RecordBatch], key: str,
                 if data is None and fetch is not None:
                     data = fetch(row)
             except Exception as exc:  # an unreadable file, not a failed task
-                err = f"{type(exc).__name__}: {str(exc)[:200]}"
+                err = f"{type(exc).__name__}: {exc}"
             yield row[key], row, data, err
 
 
@@ -458,7 +458,7 @@ def _classify(model, chunk: np.ndarray, peak: float | None) -> dict:
             return {"error": "model returned no finite logits"}
         return {"logits": [float(v) for v in z]}
     except Exception as exc:  # one segment fails, not the task
-        msg = str(exc).splitlines()[0][:200] if str(exc) else ""
+        msg = str(exc).splitlines()[0] if str(exc) else ""
         return {"error": f"{type(exc).__name__}: {msg}" if msg
                 else type(exc).__name__}
 

@@ -13,6 +13,7 @@ import json
 import os
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable
 
@@ -106,7 +107,9 @@ class ChatCompletionClient:
         body = json.dumps(payload).encode("utf-8")
         headers = dict(self.headers)
         if request_id is not None:
-            headers["X-Request-Id"] = request_id
+            # Headers hold printable ASCII only.
+            headers["X-Request-Id"] = urllib.parse.quote(
+                request_id, safe=" !#$&'()*+,/:;=?@[]~")
         for attempt in range(self.retries + 1):
             try:
                 reply = json.loads(self.send(body, headers))

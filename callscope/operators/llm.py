@@ -37,7 +37,7 @@ COMPLETION = T.StructType([T.StructField("response", T.StringType()),
 def _error_text(exc: BaseException) -> str:
     # Only the exception type and message: never the prompt, which holds
     # patient speech.
-    msg = str(exc).splitlines()[0][:200] if str(exc) else ""
+    msg = str(exc).splitlines()[0] if str(exc) else ""
     return f"{type(exc).__name__}: {msg}" if msg else type(exc).__name__
 
 
@@ -72,11 +72,12 @@ def complete(df: DataFrame, factory: ClientFactory, prompt: str = "prompt",
              concurrency: int | None = None) -> DataFrame:
     """Add ``response`` and ``llm_error`` columns to ``df``.
 
-    ``concurrency`` sets how many tasks send requests at once (one
-    repartition before the stage); by default the input partitioning is kept.
+    ``concurrency`` sets how many tasks send requests at once, by default as
+    many as the cluster runs tasks.  The rows are always spread over them: a
+    few rows make small partitions, but each costs a whole request.
     """
-    if concurrency:
-        df = df.repartition(concurrency)
+    df = df.repartition(concurrency or
+                        df.sparkSession.sparkContext.defaultParallelism)
     rid = (F.lit(None).cast("string") if request_id is None
            else (F.col(request_id) if isinstance(request_id, str)
                  else request_id))

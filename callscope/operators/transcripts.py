@@ -12,13 +12,13 @@ KEY = "audio_filename"
 # The analysis instruction placed before every transcript.  It names the six
 # keys the reply parser reads and the values each may take.
 PROMPT_INSTRUCTION = (
-    "You are an expert healthcare call analyst. Read the transcript of a "
-    "call between a PROVIDER (speaker LEFT) and a PATIENT (speaker RIGHT). "
-    "Answer with a single JSON object and nothing else, with exactly these "
-    "keys: overall_sentiment, provider_sentiment and patient_sentiment, "
-    "each one of positive, neutral or negative; call_topic, one or two "
-    "keywords naming the reason for the call; issue_resolved, yes or no; "
-    "billing, yes or no, whether billing or insurance was discussed.")
+    "Below is the transcript of a phone call. Lines that start with LEFT are "
+    "spoken by the provider, lines that start with RIGHT by the patient. "
+    "Reply with one JSON object that has these six keys. "
+    "overall_sentiment, provider_sentiment, patient_sentiment: positive, "
+    "neutral or negative. call_topic: what the call is about, in one or two "
+    "keywords. issue_resolved: yes or no. billing: yes if anyone speaks of "
+    "billing or insurance, else no.")
 
 CONVERSATION_HEADER = "\n\nCONVERSATION:\n"
 PROMPT_TRAILER = "\n\nReturn JSON."

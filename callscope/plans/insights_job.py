@@ -128,13 +128,15 @@ def billing_segments(segments: DataFrame, factory: ClientFactory,
     """A billing flag for every segment row, one request per non-NULL text.
 
     The reply is parsed with the JSON parser; a NULL text sends nothing and
-    gives NULL.
+    gives NULL.  A request's id is a hash of the segment's fields.
     """
+    segment_id = F.sha2(F.to_json(F.struct(KEY, "speaker", "start", "end",
+                                           "text")), 256)
     line = speaker_line(F.coalesce(F.col("speaker"), F.lit("")), "text")
     base = segments.select(KEY, "speaker", "start", "end", "text").withColumn(
         "prompt", F.when(F.col("text").isNotNull(), billing_prompt(line)))
-    replied = sinks.stage(complete(base, factory, "prompt", KEY, concurrency)
-                          .drop("prompt"), "billing-replies")
+    replied = sinks.stage(complete(base, factory, "prompt", segment_id,
+                                   concurrency).drop("prompt"), "billing-replies")
     parsed = ins.parse_insight_fields(
         replied.withColumnRenamed("response", "raw_llm_response"))
     return parsed.select(KEY, "speaker", "start", "end", "text",

@@ -64,12 +64,16 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
 
 def overwrite(df: DataFrame, target: str, schema: T.StructType) -> None:
     """Replace a table's contents, staging first so that the new contents
-    may be computed from the table itself."""
+    may be computed from the table itself.  An existing catalog table keeps
+    its columns and their order; values go to the column of their name."""
+    if not is_path(target) and table_exists(df.sparkSession, target):
+        own = df.sparkSession.table(target).schema
+        stage(conform(df, own), "overwrite").write.insertInto(
+            target, overwrite=True)
+        return
     staged = stage(conform(df, schema), "overwrite")
     if is_path(target):
         staged.write.mode("overwrite").parquet(target)
-    elif table_exists(df.sparkSession, target):
-        staged.write.insertInto(target, overwrite=True)
     else:
         staged.write.saveAsTable(target)
 
@@ -132,6 +136,7 @@ def append_groups(df: DataFrame, group_col: str, target: str,
         for status in fs.listStatus(folder):
             name = status.getPath().getName()
             if name.endswith(".parquet"):
-                fs.rename(status.getPath(),
-                          Path(f"{target}/group-{g}-{name}"))
+                to = Path(f"{target}/group-{g}-{name}")
+                if not fs.rename(status.getPath(), to):
+                    raise OSError(f"can't move group {g} to {to}")
     return groups
