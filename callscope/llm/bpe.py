@@ -27,6 +27,8 @@ VOCABULARY = "word_bpe_49k.json"
 CACHE_PIECES = 400_000
 # Cells of the symbol table of words merged together.
 MERGE_CELLS = 1 << 20
+# Characters of text encoded in one batch.
+BATCH_CHARS = 1_000_000
 
 
 def byte_letters() -> str:
@@ -249,7 +251,7 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
         encoded = _tokenizer(shared).encode_batch(texts)
         return row, [np.frombuffer(b"".join(x), "<i4") for x in encoded]
 
-    return map_texts(rows, f"row {kind}, ids array<int>", work)
+    return map_texts(rows, f"row {kind}, ids array<int>", work, BATCH_CHARS)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
@@ -284,7 +286,8 @@ def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     return map_texts(
         docs.select("doc_id", "text"),
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
-        "n_tokens long, ids_sha256 string, decoded_sha256 string", work)
+        "n_tokens long, ids_sha256 string, decoded_sha256 string", work,
+        BATCH_CHARS)
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:

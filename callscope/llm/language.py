@@ -26,6 +26,8 @@ SAMPLE_PER_LANGUAGE = 500
 # A text is rejected below this share of the least cosine that labelled texts
 # of similar length reach.
 REJECT_SHARE = 0.4
+# Texts whose vectors are in memory at once.
+BLOCK_TEXTS = 256
 UNKNOWN = "und"
 
 _CLASS = np.zeros(128, np.uint32)
@@ -65,12 +67,17 @@ class Model(NamedTuple):
     floor: np.ndarray
 
     def vectors(self, texts: list[str]) -> np.ndarray:
-        rows = np.array([np.log1p(gram_counts(t)) for t in texts], np.float32)
-        return _unit(rows * self.idf)
+        rows = np.empty((len(texts), DIMENSIONS), np.float32)
+        for i, text in enumerate(texts):
+            rows[i] = np.log1p(gram_counts(text))
+        rows *= self.idf
+        return _unit(rows)
 
     def nearest(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Index and cosine of the closest centroid of each text."""
-        cosine = self.vectors(texts) @ self.centroids.T
+        cosine = np.vstack([
+            self.vectors(texts[at:at + BLOCK_TEXTS]) @ self.centroids.T
+            for at in range(0, len(texts), BLOCK_TEXTS)])
         return cosine.argmax(axis=1), cosine.max(axis=1).clip(0, 1)
 
 
