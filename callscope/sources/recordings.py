@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ KEY = "audio_filename"
 # Paths handed to one binaryFile read, and so rows of one broadcast path
 # table (about 200 bytes each).
 PATHS_PER_READ = 100_000
+# The largest file that fits one binary value.
+MAX_BYTES = (1 << 31) - 1
 
 
 def best_copies(listing: DataFrame) -> DataFrame:
@@ -39,6 +43,24 @@ def recording_paths(listing: DataFrame, calls: DataFrame) -> DataFrame:
     return calls.select(KEY).join(best, KEY, "left")
 
 
+def existing_paths(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The paths that still exist, asked for in parallel."""
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def exists(name: str) -> bool:
+        path = Path(name)
+        return path.getFileSystem(conf).exists(path)
+
+    with ThreadPoolExecutor(32) as pool:
+        return [p for p, there in zip(paths, pool.map(exists, paths)) if there]
+
+
+def literal_path(path: str) -> str:
+    """``path`` with the characters escaped that a reader takes as a pattern."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
 def binary_file_recordings(spark: SparkSession, listing: DataFrame,
                            paths_per_read: int = PATHS_PER_READ
                            ) -> Callable[[DataFrame], DataFrame]:
@@ -50,20 +72,26 @@ def binary_file_recordings(spark: SparkSession, listing: DataFrame,
     ``paths_per_read`` paths; each piece's path table is broadcast to the
     file rows, so the recording bytes are never shuffled and no broadcast
     exceeds ``paths_per_read`` rows.
+
+    A call has no row when its file was deleted after the listing or is
+    larger than ``MAX_BYTES``.
     """
 
     def load(calls: DataFrame) -> DataFrame:
         paths = recording_paths(listing, calls).where(
             F.col("path").isNotNull())
-        wanted = sorted(r.path for r in paths.select("path").distinct()
-                        .collect())
+        wanted = existing_paths(spark, sorted(
+            r.path for r in paths.select("path").distinct().collect()))
         if not wanted:
-            return paths.withColumn("content", F.lit(None).cast("binary"))
+            return paths.where(F.lit(False)).withColumn(
+                "content", F.lit(None).cast("binary"))
         parts = []
         for i in range(0, len(wanted), paths_per_read):
             piece = wanted[i:i + paths_per_read]
             files = (spark.read.format("binaryFile")
-                     .option("ignoreMissingFiles", "true").load(piece)
+                     .option("ignoreMissingFiles", "true")
+                     .load([literal_path(p) for p in piece])
+                     .where(F.col("length") <= MAX_BYTES)
                      .select(file_name_of().alias(KEY), "content"))
             # The reader may qualify paths (file:/...), so match on the
             # file name, which is the call key.

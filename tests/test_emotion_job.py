@@ -194,3 +194,20 @@ def test_recording_bytes_are_never_shuffled(spark, calls):
     moved = _shuffled_columns(scored)
     assert not any("content#" in cols for cols in moved), moved
     assert scored.count() > 0
+
+
+def test_bracketed_and_deleted_recordings(spark, tmp_path):
+    """A name with pattern characters is read as it is; a file deleted after
+    the listing leaves its call without a row."""
+    for name in ("call [1].wav", "call 1.wav", "gone.wav"):
+        _write_call(str(tmp_path), name, 3, [(0, 0.5, 2.0)])
+    found = (spark.read.format("binaryFile").load(str(tmp_path))
+             .drop("content"))
+    listing = spark.createDataFrame(found.collect(), found.schema)
+    os.remove(tmp_path / "gone.wav")
+    load = binary_file_recordings(spark, listing)
+    names = spark.createDataFrame([("call [1].wav",), ("gone.wav",)],
+                                  "audio_filename string")
+    assert [r.audio_filename for r in load(names).collect()] == [
+        "call [1].wav"]
+    assert load(names.where("audio_filename = 'gone.wav'")).count() == 0
