@@ -6,10 +6,14 @@ The segments, registry rows and model replies are made up for the test.
 from __future__ import annotations
 
 import json
+import os
+from functools import partial
 
 from pyspark.sql import functions as F
 
 from callscope.plans import insights_job as job
+from callscope.sources import sinks
+from callscope.streaming.calls import InsightsOnClose
 
 
 class EchoModel:
@@ -117,3 +121,61 @@ def test_catalog_table_gets_billing_column(spark):
     assert table["a.wav"].billing_mentioned is None
     assert table["a.wav"].call_topic == "old topic"
     assert table["c.wav"].billing_mentioned == "no"
+
+
+class OutageModel(EchoModel):
+    """Fails every request but those for a.wav while ``flag`` exists."""
+
+    def __init__(self, flag):
+        self.flag = flag
+
+    def __call__(self, prompt, request_id=None):
+        if os.path.exists(self.flag) and request_id != "a.wav":
+            raise ConnectionError("the model is away")
+        return super().__call__(prompt, request_id)
+
+
+def test_closed_calls_are_retried_after_an_outage(spark, tmp_path):
+    seg, meta = _tables(spark)
+    flag, target = tmp_path / "outage", str(tmp_path / "insights")
+    flag.touch()
+    action = InsightsOnClose(meta, target, partial(OutageModel, str(flag)),
+                             str(tmp_path / "rejects"))
+
+    def close(names, tag):
+        rows = seg.where(F.col("audio_filename").isin(names))
+        action(spark, rows, rows.select("audio_filename").distinct(), tag)
+
+    def answered():
+        return sorted(r.file_name for r in spark.read.parquet(target)
+                      .select("file_name").collect())
+
+    close(["a.wav", "bx.wav"], 0)
+    close(["a.wav", "bx.wav"], 0)  # the same batch again
+    assert answered() == ["a.wav"]
+    close(["c.wav"], 1)
+    assert answered() == ["a.wav"]
+    os.remove(flag)
+    action.retry(spark)
+    assert answered() == ["a.wav", "bx.wav", "c.wav"]
+    action.retry(spark)
+    assert answered() == ["a.wav", "bx.wav", "c.wav"]
+    lines = {r.file_name: r.call_topic
+             for r in spark.read.parquet(target).collect()}
+    assert lines["bx.wav"] == "lines1"
+
+
+def test_overwrite_keeps_values_in_their_columns(spark, tmp_path):
+    """A catalog table with another column order and one more column."""
+    name = "insights_other_order"
+    spark.sql(f"CREATE TABLE {name} (call_topic STRING, note STRING, "
+              f"file_name STRING) USING parquet LOCATION '{tmp_path}/t'")
+    try:
+        new = spark.createDataFrame([("a.wav", "refill")],
+                                    "file_name string, call_topic string")
+        sinks.overwrite(new, name, new.schema)
+        row = spark.table(name).first()
+        assert (row.file_name, row.call_topic, row.note) == (
+            "a.wav", "refill", None)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
