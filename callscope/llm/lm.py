@@ -5,10 +5,12 @@ for the words that often follow it; any other word is read by taking the
 state's failure arc, which costs its backoff weight, to the root, which reads
 every word at its smoothed unigram probability.
 
-Words are known by a 64-bit hash.  States and arcs are kept for words and word
-pairs that make up at least a fixed share of all training tokens, so there are
-at most 1 / share of each, however large the corpus is.  The counts of all
-other words stay in a table and are joined to the texts that use them.
+Words are known by a 64-bit hash.  Words that make up at least a fixed share of
+all training tokens are states, so there are at most 1 / share of them, however
+large the corpus is.  Every pair of such words seen twice or more is an arc, so
+the arcs grow with the corpus.  The states and the arcs above the same share go
+to every task; the counts of all other words and the weights of all other arcs
+stay in tables and are joined to the texts that use them.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +27,10 @@ from callscope.llm.rows import map_texts, read_documents
 from callscope.llm.words import FOLDED, split_words
 from callscope.sources.sinks import stage
 
-# Least share of the tokens for a state or an arc.
+# Least share of the tokens for a state, and for an arc held by every task.
 MIN_SHARE = 1 / (1 << 22)
+# A pair seen less often than this is no arc.
+MIN_PAIR = 2
 # Added to every count; taken off every arc's count.
 ADDED = 0.1
 DISCOUNT = 0.5
@@ -46,6 +51,7 @@ class Automaton(NamedTuple):
     """States are numbered by the order of ``words`` (sorted hashes)."""
 
     words: np.ndarray
+    seen: np.ndarray      # count of each word
     root: np.ndarray      # log10 probability of each word at the root
     backoff: np.ndarray   # log10 weight of each state's failure arc
     arcs: np.ndarray      # state * number of words + word, sorted
@@ -55,23 +61,43 @@ class Automaton(NamedTuple):
         """State that each word leads to; -1 (the root) for rare words."""
         return _find(self.words, codes)
 
-    def read(self, state: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Log10 probability of each text from left to right.
+    def pairs(self, state: np.ndarray, first: np.ndarray
+              ) -> tuple[np.ndarray, np.ndarray]:
+        """The state before each word, and the number of the arc between them
+        (-1: one of them is the root)."""
+        before = np.empty_like(state)
+        before[1:] = state[:-1]
+        before[first[:-1]] = self.states(np.array([END]))[0]
+        return before, np.where((before < 0) | (state < 0), -1,
+                                before * len(self.words) + state)
+
+    def weigh(self, arc: np.ndarray, n: np.ndarray
+              ) -> tuple[np.ndarray, np.ndarray]:
+        """Log10 probability of arcs seen ``n`` times, and of the way over
+        the root that each of them replaces."""
+        state, word = np.divmod(arc, max(1, len(self.words)))
+        around = self.backoff[state] + self.root[word]
+        return np.log10((n - DISCOUNT) / self.seen[state]
+                        + 10 ** around), around
+
+    def read(self, state: np.ndarray, first: np.ndarray
+             ) -> tuple[np.ndarray, np.ndarray]:
+        """Log10 probability of each text from left to right, and the number
+        of each word's arc if it isn't held here (else -1).
 
         A word's state doesn't depend on the state before it, so all steps of
         all texts are taken at once.  Rare words count only what it costs to
-        get to the root; their probability there is added by the caller.
+        get to the root; their probability there is added by the caller, as
+        is what the arcs that aren't held here gain.
         """
-        before = np.empty_like(state)
-        before[1:] = state[:-1]
-        before[first[:-1]] = self.states(np.array([END]))[0]
-        arc = _find(self.arcs, before * len(self.words) + state)
-        arc[(before < 0) | (state < 0)] = -1
+        before, pair = self.pairs(state, first)
+        arc = _find(self.arcs, pair)
         step = np.where(before < 0, 0.0, self.backoff[before])
         step += np.where(state < 0, 0.0, self.root[state])
         step = np.where(arc < 0, step, self.weights[arc]) \
             if len(self.arcs) else step
-        return np.add.reduceat(step, first[:-1])
+        return (np.add.reduceat(step, first[:-1]),
+                np.where(arc < 0, pair, -1))
 
 
 def _find(sorted_values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -84,6 +110,7 @@ def _find(sorted_values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 class Model(NamedTuple):
     counts: DataFrame     # (word, n) for every training word
+    gains: DataFrame      # (arc, gain) for every arc the automaton lacks
     tokens: int
     distinct: int
     automaton: Automaton
@@ -123,31 +150,48 @@ def train(docs: DataFrame, min_share: float = MIN_SHARE) -> Model:
     words = frequent.word.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     words, n = words[order], frequent.n.to_numpy(np.int64)[order]
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+    root = _log_unigram(n.astype(float), tokens, distinct)
+    none = np.zeros(0, np.int64)
+    states = Automaton(words, n, root, np.zeros(len(words)), none, none)
+    shared = docs.sparkSession.sparkContext.broadcast(states)
 
     def pairs(batch):
         # A pair is as rare as its rarer word, so rare words need no count.
         codes, first = token_codes(batch)
-        state = _find(shared.value, codes)
-        before = np.empty_like(state)
-        before[1:] = state[:-1]
-        before[first[:-1]] = _find(shared.value, np.array([END]))[0]
-        both = (before >= 0) & (state >= 0)
-        return _counted(before[both] * len(shared.value) + state[both])
-
-    arcs = _sums(map_texts(texts, "arc long, n long", pairs, COUNT_CHARS),
-                 "arc").where(F.col("n") >= least).toPandas()
-    arcs = arcs.sort_values("arc")
-    arc, often = arcs.arc.to_numpy(np.int64), arcs.n.to_numpy(np.int64)
-    root = _log_unigram(n.astype(float), tokens, distinct)
-    state, word = np.divmod(arc, max(1, len(words)))
-    chance = (often - DISCOUNT) / n[state]
-    # What a state's arcs leave over goes to the words they don't cover.
-    left = 1 - np.bincount(state, chance, len(words))
-    uncovered = 1 - np.bincount(state, 10 ** root[word], len(words))
-    backoff = np.log10(np.maximum(left, 1e-9) / np.maximum(uncovered, 1e-9))
-    return Model(counts, tokens, distinct, Automaton(
-        words, root, backoff, arc, np.log10(chance)))
+        arc = shared.value.pairs(shared.value.states(codes), first)[1]
+        return _counted(arc[arc >= 0])
+
+    arcs = stage(_sums(map_texts(texts, "arc long, n long", pairs, COUNT_CHARS),
+                       "arc").where(F.col("n") >= MIN_PAIR), "pair-counts")
+    # What a state's arcs leave over is the weight of its failure arc.
+    taken = arcs.groupBy(F.expr(f"arc div {max(1, len(words))}").alias("state")
+                         ).agg(F.sum(F.col("n") - DISCOUNT).alias("n")
+                               ).toPandas()
+    left = np.ones(len(words))
+    left[taken.state.to_numpy(np.int64)] -= (
+        taken.n.to_numpy(float) / n[taken.state.to_numpy(np.int64)])
+    states = states._replace(backoff=np.log10(left))
+    held = arcs.where(F.col("n") >= least).toPandas().sort_values("arc")
+    arc = held.arc.to_numpy(np.int64)
+    automaton = states._replace(
+        arcs=arc, weights=states.weigh(arc, held.n.to_numpy(np.int64))[0])
+    return Model(counts, _gains(arcs.where(F.col("n") < least), states),
+                 tokens, distinct, automaton)
+
+
+def _gains(arcs: DataFrame, states: Automaton) -> DataFrame:
+    """(arc, gain): how much likelier (log10) each arc is than the way over
+    the root."""
+    shared = arcs.sparkSession.sparkContext.broadcast(states)
+
+    def weigh(batches):
+        for batch in batches:
+            direct, around = shared.value.weigh(
+                batch["arc"].to_numpy(), batch["n"].to_numpy())
+            yield pa.RecordBatch.from_arrays(
+                [batch["arc"], pa.array(direct - around)], ["arc", "gain"])
+
+    return arcs.mapInArrow(weigh, "arc long, gain double")
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -166,35 +210,44 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         common = state >= 0
         root = np.where(common, automaton.root[state], 0.0) \
             if len(automaton.root) else np.zeros(len(state))
-        rare = np.split(codes.view(np.int64)[~common], np.searchsorted(
-            np.flatnonzero(~common), first[1:-1]))
+        score, arc = automaton.read(state, first) if len(automaton.words) \
+            else (np.zeros(len(texts)), np.full(len(state), -1))
+
+        def by_text(values, chosen):
+            return np.split(values[chosen], np.searchsorted(
+                np.flatnonzero(chosen), first[1:-1]))
+
         read.rows += len(texts)
         start = (TaskContext.get().partitionId() << 36) + read.rows
-        score = automaton.read(state, first) if len(automaton.words) \
-            else np.zeros(len(texts))
         return (np.arange(start, start + len(texts)), ids, np.diff(first),
                 np.add.reduceat(common.astype(np.int64), first[:-1]),
-                np.add.reduceat(root, first[:-1]), score, rare)
+                np.add.reduceat(root, first[:-1]), score,
+                by_text(codes.view(np.int64), ~common), by_text(arc, arc >= 0))
 
     read.rows = 0
     kind = docs.schema["doc_id"].dataType.simpleString()
     known = stage(map_texts(
         docs.select("doc_id", "text"),
         f"row long, doc_id {kind}, n_tokens long, n_common long, root double, "
-        "path double, rare array<long>", read), "scores")
-    found = known.select("row", F.explode("rare").alias("word")).join(
+        "path double, words array<long>, arcs array<long>", read), "scores")
+    words = known.select("row", F.explode("words").alias("word")).join(
         model.counts, "word", "left").select(
-        "row", F.coalesce("n", F.lit(0)).alias("n"))
-    rare = found.groupBy("row").agg(
+        "row", F.coalesce("n", F.lit(0)).alias("n"), F.lit(0.0).alias("gain"))
+    arcs = known.select("row", F.explode("arcs").alias("arc")).join(
+        model.gains, "arc").select("row", F.lit(None).cast("long").alias("n"),
+                                   "gain")
+    rare = words.unionByName(arcs).groupBy("row").agg(
         F.count_if(F.col("n") > 0).alias("rare_known"),
-        F.sum(model.log_unigram(F.col("n"))).alias("added"))
+        F.sum(model.log_unigram(F.col("n"))).alias("added"),
+        F.sum("gain").alias("gain"))
     added = F.coalesce("added", F.lit(0.0))
-    return known.drop("rare").join(rare, "row", "left").select(
+    return known.drop("words", "arcs").join(rare, "row", "left").select(
         "doc_id", "n_tokens",
         (F.col("n_common") + F.coalesce("rare_known", F.lit(0)))
         .alias("n_known"),
         (F.col("root") + added).alias("base_score"),
-        (F.col("path") + added).alias("score"))
+        (F.col("path") + added + F.coalesce("gain", F.lit(0.0)))
+        .alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,9 +5,11 @@ texts are made up for the test."""
 from __future__ import annotations
 
 import io
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -253,6 +255,36 @@ def test_language_model_is_a_distribution(spark, docs, rows):
     assert (sum(r.score for r in scored) > sum(r.base_score for r in scored))
 
 
+@pytest.mark.parametrize("min_share", [0.0, 0.004, 0.02])
+def test_language_model_scores(spark, docs, rows, min_share):
+    """Arcs that are joined count the same as those that every task holds."""
+    texts = {i: re.findall(r"[^\x20\x09-\x0D]+", lower(t or "")) + [None]
+             for i, t, *_ in rows}
+    counts = Counter(w for t in texts.values() for w in t)
+    pairs = Counter(p for t in texts.values() for p in zip([None] + t, t))
+    total = sum(counts.values())
+    least = max(2, total * min_share)
+    states = {w for w in counts if counts[w] >= least or w is None}
+    arcs = {p: n for p, n in pairs.items() if n >= 2 and states.issuperset(p)}
+    taken = Counter()
+    for (before, _), n in arcs.items():
+        taken[before] += n - lm.DISCOUNT
+
+    def chance(before, word):
+        root = (counts[word] + 0.1) / (total + 0.1 * (len(counts) + 1))
+        if before not in states:
+            return root
+        n = arcs.get((before, word))
+        direct = (n - lm.DISCOUNT) / counts[before] if n else 0
+        return direct + (1 - taken[before] / counts[before]) * root
+
+    scored = {r.doc_id: r.score for r in lm.score(
+        docs, lm.train(docs, min_share)).collect()}
+    for i, text in texts.items():
+        assert scored[i] == pytest.approx(sum(
+            math.log10(chance(*p)) for p in zip([None] + text, text)))
+
+
 def test_language_ids(spark):
     rng = random.Random(5)
     syllables = {"en": "the ing ou tion wh", "de": "sch ung ein cht ß",
