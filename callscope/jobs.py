@@ -209,6 +209,11 @@ def emotion_repeat_commits(spark, folder):
     return em.repeat_commits(_emotions(spark, folder))
 
 
+def distress_episodes(spark, folder):
+    """Where patients stay distressed, with what is said there."""
+    return em.distress_episodes(_emotions(spark, folder))
+
+
 def emotion_table_audit(spark, folder):
     return em.audit(_emotions(spark, folder))
 
