@@ -19,6 +19,8 @@ from callscope.operators import insights as ins
 from callscope.operators import intervals as iv
 from callscope.operators import segments as seg
 from callscope.operators import transcripts as tr
+from callscope.operators.clients import onnx_classifier_factory
+from callscope.plans import insights_job, stored_audio
 from callscope.plans import reports as rp
 from callscope.sources.tables import read_named, read_segments, table_path
 
@@ -43,6 +45,49 @@ def _listing(spark, folder):
     return read_named(spark, folder, "recording_files")
 
 
+def _audio(spark, folder):
+    return read_named(spark, folder, "recording_audio")
+
+
+def _classifier(spark, folder):
+    """The exported classifier stored beside the tables."""
+    model = read_named(spark, folder, "emotion_model").select("content").first()
+    return onnx_classifier_factory(bytes(model["content"]))
+
+
+# --- stored recordings, models and replies -----------------------------------
+
+def export_segment_audio(spark, folder):
+    """Every segment's 16 kHz waveform from the recordings in the tables."""
+    return stored_audio.export_segment_audio(
+        _segments(spark, folder), _audio(spark, folder)).rows
+
+
+def classify_segments_model(spark, folder):
+    """Label the valid segments of pending calls with the stored classifier."""
+    segments = _segments(spark, folder)
+    return stored_audio.classify_segments(
+        segments, seg.pending_calls(segments, _emotions(spark, folder)),
+        _audio(spark, folder), _classifier(spark, folder))
+
+
+def emotion_model_evaluation(spark, folder):
+    """The stored classifier against human listeners, label by label."""
+    return stored_audio.evaluate_classifier(
+        read_named(spark, folder, "labelled_chunks"), _audio(spark, folder),
+        _classifier(spark, folder)).rows
+
+
+def call_insights_model(spark, folder):
+    """Insights of pending calls from the recorded language-model replies."""
+    segments = _segments(spark, folder)
+    pending = seg.pending_calls(segments, _insights(spark, folder),
+                                "file_name")
+    return insights_job.recorded_insights(
+        segments, pending, _metadata(spark, folder),
+        read_named(spark, folder, "llm_replies")).rows
+
+
 # --- segments ----------------------------------------------------------------
 
 def load_segments(spark: SparkSession, folder: str) -> DataFrame:

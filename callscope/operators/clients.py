@@ -39,15 +39,15 @@ class OnnxEmotionClassifier:
     returned as the logits.
     """
 
-    def __init__(self, model_path: str, normalize: bool = True,
+    def __init__(self, model: str | bytes, normalize: bool = True,
                  threads: int = 1, session=None):
         if session is None:
             import onnxruntime as ort
             opts = ort.SessionOptions()
             opts.intra_op_num_threads = threads
-            session = ort.InferenceSession(_local_model_path(model_path),
-                                           opts,
-                                           providers=["CPUExecutionProvider"])
+            session = ort.InferenceSession(
+                model if isinstance(model, bytes) else _local_model_path(model),
+                opts, providers=["CPUExecutionProvider"])
         self.session = session
         self.input_name = session.get_inputs()[0].name
         self.normalize = normalize
@@ -60,13 +60,14 @@ class OnnxEmotionClassifier:
         return np.asarray(out, dtype=np.float64).reshape(-1)
 
 
-def onnx_classifier_factory(model_path: str, **options) -> Callable:
+def onnx_classifier_factory(model: str | bytes, **options) -> Callable:
     """A picklable factory for :class:`OnnxEmotionClassifier`.
 
-    On a cluster, ship the file first with ``spark.sparkContext.addFile``
-    or keep it on storage every worker mounts.
+    ``model`` is the content of a small ONNX file, or its path.  On a
+    cluster, ship a file first with ``spark.sparkContext.addFile`` or keep
+    it on storage every worker mounts.
     """
-    return functools.partial(OnnxEmotionClassifier, model_path, **options)
+    return functools.partial(OnnxEmotionClassifier, model, **options)
 
 
 class ChatCompletionClient:

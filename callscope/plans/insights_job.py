@@ -83,6 +83,29 @@ def analyse_calls(segments: DataFrame, calls: DataFrame, metadata: DataFrame,
     prompts = build_prompts(build_transcripts(rows))
     replied = sinks.stage(complete(prompts, factory, "prompt", KEY,
                                    concurrency).drop("prompt"), "llm-replies")
+    return insight_rows(replied, metadata, parse_mode)
+
+
+def recorded_insights(segments: DataFrame, calls: DataFrame,
+                      metadata: DataFrame, replies: DataFrame) -> InsightRun:
+    """Insights rows for ``calls`` from replies recorded earlier.
+
+    ``replies`` (prompt_hash, reply) are known by the SHA-256 of the
+    transcript.  Calls without a reply are rejects.
+    """
+    rows = segments.join(calls.select(KEY), KEY, "left_semi")
+    hashed = build_transcripts(rows).select(
+        KEY, F.sha2("transcript", 256).alias("prompt_hash"))
+    replied = sinks.stage(hashed.join(replies, "prompt_hash", "left").select(
+        KEY, F.col("reply").alias("response"), F.when(
+            F.col("reply").isNull(), "no recorded reply").alias("llm_error")),
+        "recorded-replies")
+    return insight_rows(replied, metadata)
+
+
+def insight_rows(replied: DataFrame, metadata: DataFrame,
+                 parse_mode: str = "json") -> InsightRun:
+    """Insights rows and rejects from (audio_filename, response, llm_error)."""
     failed = _rejects(replied.where(F.col("llm_error").isNotNull()), "llm",
                       F.col("llm_error"))
     ok = replied.where(F.col("llm_error").isNull()).select(
