@@ -7,6 +7,8 @@ the shared work folder first and then swapped in with an overwrite.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,6 +80,32 @@ def overwrite(df: DataFrame, target: str, schema: T.StructType) -> None:
         staged.write.saveAsTable(target)
 
 
+def swap(df: DataFrame, target: str, schema: T.StructType) -> str | None:
+    """Replace a table's contents without a moment in which they are gone.
+
+    For a Parquet folder, the new contents are written beside it and the two
+    folders change names.  The old one is kept, and its new name returned.
+    """
+    if not is_path(target) or not table_exists(df.sparkSession, target):
+        overwrite(df, target, schema)
+        return None
+    spark = df.sparkSession
+    tag = uuid.uuid4().hex[:12]
+    new, old = (f"{target.rstrip('/')}-{name}-{tag}" for name in
+                ("new", "old"))
+    conform(df, schema).write.parquet(new)
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = Path(target).getFileSystem(
+        spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(Path(target), Path(old)):
+        raise OSError(f"can't move {target} to {old}")
+    if not fs.rename(Path(new), Path(target)):
+        fs.rename(Path(old), Path(target))
+        raise OSError(f"can't move {new} to {target}")
+    spark.catalog.refreshByPath(target)
+    return old
+
+
 def ensure_column(spark: SparkSession, target: str, name: str,
                   data_type: str = "STRING") -> bool:
     """Add a nullable column to a catalog table when it is absent.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from callscope.operators import wav
 from callscope.plans import emotion_job as ej
+from callscope.plans import emotion_repair as er
 from callscope.sources.recordings import binary_file_recordings
 
 LABELS = ["angry", "calm", "upset", "fearful", "happy", "sad", "neutral",
@@ -211,3 +212,40 @@ def test_bracketed_and_deleted_recordings(spark, tmp_path):
     assert [r.audio_filename for r in load(names).collect()] == [
         "call [1].wav"]
     assert load(names.where("audio_filename = 'gone.wav'")).count() == 0
+
+
+def test_repair_drops_repeats_and_scores_what_is_missing(spark, tmp_path):
+    _write_call(str(tmp_path), "a.wav", 8, [(0, 0, 8), (1, 0, 8)])
+    listing = spark.read.format("binaryFile").load(
+        str(tmp_path / "a.wav")).drop("content")
+    segments = spark.createDataFrame(
+        [("a.wav", "LEFT", "known", 0.0, 2.0), ("a.wav", None, None, 2.0, 4.0),
+         ("a.wav", None, None, 2.0, 4.0), ("a.wav", "LEFT", "short", 4.0, 4.5),
+         ("a.wav", "LEFT", "outside", 7.0, 9.0), ("b.wav", "LEFT", "", 0., 2.)],
+        "audio_filename string, speaker string, text string, start double, "
+        "end double")
+    target = str(tmp_path / "emotions")
+    spark.createDataFrame(
+        [("a.wav", "LEFT", "known", 0.0, 2.0, "sad", 0.5, "2026-01-01"),
+         ("a.wav", "LEFT", "known", 0.0, 2.0, "happy", 0.4, "2026-01-02"),
+         ("a.wav", "LEFT", "known", 0.0, 2.0, "calm", 0.4, "2026-01-02"),
+         ("a.wav", "LEFT", "gone", 1.0, 2.0, "sad", 0.5, "2026-01-01")],
+        "audio_filename string, speaker string, text string, start float, "
+        "end float, emotion_label string, confidence float, "
+        "processing_timestamp string").write.parquet(target)
+
+    def repair():
+        return er.repair_emotions(
+            spark, segments, target, binary_file_recordings(spark, listing),
+            length_model)
+
+    first = repair()
+    rows = {(r.text, r.emotion_label, round(r.confidence, 2))
+            for r in first.rows.collect()}
+    assert rows == {("known", "calm", 0.4), ("gone", "sad", 0.5),
+                    (None, _expected_label(32000), 0.51),
+                    ("short", "neutral", 0.0)}
+    assert [tuple(r) for r in first.report.collect()] == [("a.wav", 2, 2)]
+    assert spark.read.parquet(first.old_contents).count() == 4
+    again = repair()
+    assert again.report.isEmpty() and again.rows.count() == 4
