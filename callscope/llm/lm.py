@@ -1,16 +1,15 @@
 """Scoring texts with a backoff language model over words.
 
-The model is a weighted automaton.  Each frequent word is a state with arcs
-for the words that often follow it; any other word is read by taking the
-state's failure arc, which costs its backoff weight, to the root, which reads
-every word at its smoothed unigram probability.
-
-Words are known by a 64-bit hash.  Words that make up at least a fixed share of
-all training tokens are states, so there are at most 1 / share of them, however
-large the corpus is.  Every pair of such words seen twice or more is an arc, so
-the arcs grow with the corpus.  The states and the arcs above the same share go
-to every task; the counts of all other words and the weights of all other arcs
-stay in tables and are joined to the texts that use them.
+The model is a weighted automaton.  Each word seen twice or more is a state
+with arcs for the words that followed it twice or more; any other word is read
+by taking the state's failure arc, which costs its backoff weight, to the root,
+which reads every word at its smoothed unigram probability.
+
+Words are known by a 64-bit hash.  Both states and arcs grow with the corpus, so
+only those that make up at least a fixed share of all training tokens go to
+every task: there are at most 1 / share of them, however large the corpus is.
+The weights of all others stay in tables and are joined to the texts that use
+them, which gives the same scores.
 """
 
 from __future__ import annotations
@@ -24,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.llm.rows import map_texts, read_documents
-from callscope.llm.words import FOLDED, split_words
+from callscope.llm.words import FOLDED, mix, split_words
 from callscope.sources.sinks import stage
 
-# Least share of the tokens for a state, and for an arc held by every task.
+# Least share of the tokens for a word or an arc held by every task.
 MIN_SHARE = 1 / (1 << 22)
 # A pair seen less often than this is no arc.
 MIN_PAIR = 2
@@ -37,6 +36,8 @@ DISCOUNT = 0.5
 COUNT_CHARS = 16_000_000
 #: Stands for the end of a text, and for the start as a state.
 END = np.uint64(1)
+# Set in the ids of words and arcs that tasks don't hold.
+RARE = -(1 << 63)
 
 
 def token_codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -48,7 +49,8 @@ def token_codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Automaton(NamedTuple):
-    """States are numbered by the order of ``words`` (sorted hashes)."""
+    """What every task holds.  A held word's id is its place in ``words``
+    (sorted hashes); any other word's id is its hash, made negative."""
 
     words: np.ndarray
     seen: np.ndarray      # count of each word
@@ -57,47 +59,52 @@ class Automaton(NamedTuple):
     arcs: np.ndarray      # state * number of words + word, sorted
     weights: np.ndarray   # log10 probability of each arc
 
-    def states(self, codes: np.ndarray) -> np.ndarray:
-        """State that each word leads to; -1 (the root) for rare words."""
-        return _find(self.words, codes)
-
-    def pairs(self, state: np.ndarray, first: np.ndarray
-              ) -> tuple[np.ndarray, np.ndarray]:
-        """The state before each word, and the number of the arc between them
-        (-1: one of them is the root)."""
-        before = np.empty_like(state)
-        before[1:] = state[:-1]
-        before[first[:-1]] = self.states(np.array([END]))[0]
-        return before, np.where((before < 0) | (state < 0), -1,
-                                before * len(self.words) + state)
-
-    def weigh(self, arc: np.ndarray, n: np.ndarray
-              ) -> tuple[np.ndarray, np.ndarray]:
-        """Log10 probability of arcs seen ``n`` times, and of the way over
-        the root that each of them replaces."""
-        state, word = np.divmod(arc, max(1, len(self.words)))
-        around = self.backoff[state] + self.root[word]
-        return np.log10((n - DISCOUNT) / self.seen[state]
-                        + 10 ** around), around
-
-    def read(self, state: np.ndarray, first: np.ndarray
-             ) -> tuple[np.ndarray, np.ndarray]:
-        """Log10 probability of each text from left to right, and the number
-        of each word's arc if it isn't held here (else -1).
+    def ids(self, codes: np.ndarray) -> np.ndarray:
+        at = _find(self.words, codes)
+        return np.where(at < 0, codes.view(np.int64) | RARE, at)
+
+    def before(self, word: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """The state that each word is read from."""
+        before = np.empty_like(word)
+        before[1:] = word[:-1]
+        before[first[:-1]] = self.ids(np.array([END]))[0]
+        return before
+
+    def arc_ids(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """As in ``arcs`` between held words, else a negative hash."""
+        mixed = mix(mix(before.view(np.uint64)) + word.view(np.uint64))
+        return np.where((before | word) < 0, mixed.view(np.int64) | RARE,
+                        before * len(self.words) + word)
+
+    def read(self, word: np.ndarray, first: np.ndarray
+             ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log10 probability of each text from left to right, the id of each
+        word's arc, and whether that arc isn't held here.
 
         A word's state doesn't depend on the state before it, so all steps of
-        all texts are taken at once.  Rare words count only what it costs to
-        get to the root; their probability there is added by the caller, as
-        is what the arcs that aren't held here gain.
+        all texts are taken at once.  What words and arcs that aren't held
+        here weigh is left out, and added by the caller.
         """
-        before, pair = self.pairs(state, first)
+        before = self.before(word, first)
+        pair = self.arc_ids(before, word)
         arc = _find(self.arcs, pair)
-        step = np.where(before < 0, 0.0, self.backoff[before])
-        step += np.where(state < 0, 0.0, self.root[state])
-        step = np.where(arc < 0, step, self.weights[arc]) \
-            if len(self.arcs) else step
-        return (np.add.reduceat(step, first[:-1]),
-                np.where(arc < 0, pair, -1))
+        step = _held(self.backoff, before) + _held(self.root, word)
+        step = np.where(arc < 0, step, _held(self.weights, arc))
+        return np.add.reduceat(step, first[:-1]), pair, arc < 0
+
+
+def _held(values: np.ndarray, at: np.ndarray, other=0.0) -> np.ndarray:
+    """``values[at]``, and ``other`` where ``at`` is negative."""
+    if not len(values):
+        return np.broadcast_to(other, len(at))
+    return np.where(at < 0, other, values[np.maximum(at, 0)])
+
+
+def _weigh(n, seen, backoff, root) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 probability of arcs seen ``n`` times, and of the way over the
+    root that each of them replaces."""
+    around = backoff + root
+    return np.log10((n - DISCOUNT) / seen + 10 ** around), around
 
 
 def _find(sorted_values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -110,7 +117,8 @@ def _find(sorted_values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 class Model(NamedTuple):
     counts: DataFrame     # (word, n) for every training word
-    gains: DataFrame      # (arc, gain) for every arc the automaton lacks
+    rare: DataFrame       # (word id, n, backoff) for words not held by tasks
+    gains: DataFrame      # (arc id, gain) for every arc the automaton lacks
     tokens: int
     distinct: int
     automaton: Automaton
@@ -127,71 +135,102 @@ def _log_unigram(count, tokens: int, distinct: int):
     return F.log10(count + F.lit(ADDED)) - F.lit(float(total))
 
 
-def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, n = np.unique(values, return_counts=True)
-    return found.view(np.int64), n
-
-
-def _sums(pairs: DataFrame, key: str) -> DataFrame:
-    return pairs.groupBy(key).agg(F.sum("n").alias("n"))
+def _sums(counted: DataFrame, *keys: str) -> DataFrame:
+    return counted.groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
 def train(docs: DataFrame, min_share: float = MIN_SHARE) -> Model:
-    """Count the words and word pairs of all ``docs`` and build the model."""
+    """Count the words and word pairs of all ``docs`` and build the model.
+    ``min_share`` decides what every task holds, not what is in the model."""
     texts = docs.select("text")
-    counts = stage(_sums(map_texts(
-        texts, "word long, n long", lambda t: _counted(token_codes(t)[0]),
-        COUNT_CHARS), "word"), "word-counts")
+
+    def words(batch):
+        found, n = np.unique(token_codes(batch)[0], return_counts=True)
+        return found.view(np.int64), n
+
+    counts = stage(_sums(map_texts(texts, "word long, n long", words,
+                                   COUNT_CHARS), "word"), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)),
                                   F.count("n")).first()
     least = max(2, tokens * min_share)
-    frequent = counts.where((F.col("n") >= least)
-                            | (F.col("word") == int(END))).toPandas()
-    words = frequent.word.to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    words, n = words[order], frequent.n.to_numpy(np.int64)[order]
+    is_held = (F.col("n") >= least) | (F.col("word") == int(END))
+    frequent = counts.where(is_held).toPandas()
+    codes = frequent.word.to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(codes)
+    codes, n = codes[order], frequent.n.to_numpy(np.int64)[order]
     root = _log_unigram(n.astype(float), tokens, distinct)
     none = np.zeros(0, np.int64)
-    states = Automaton(words, n, root, np.zeros(len(words)), none, none)
+    states = Automaton(codes, n, root, np.zeros(len(codes)), none, none)
     shared = docs.sparkSession.sparkContext.broadcast(states)
 
     def pairs(batch):
-        # A pair is as rare as its rarer word, so rare words need no count.
         codes, first = token_codes(batch)
-        arc = shared.value.pairs(shared.value.states(codes), first)[1]
-        return _counted(arc[arc >= 0])
-
-    arcs = stage(_sums(map_texts(texts, "arc long, n long", pairs, COUNT_CHARS),
-                       "arc").where(F.col("n") >= MIN_PAIR), "pair-counts")
+        word = shared.value.ids(codes)
+        before = shared.value.before(word, first)
+        _, at, n = np.unique(shared.value.arc_ids(before, word),
+                             return_index=True, return_counts=True)
+        return before[at], word[at], n
+
+    arcs = stage(_sums(map_texts(
+        texts, "before long, word long, n long", pairs, COUNT_CHARS),
+        "before", "word").where(F.col("n") >= MIN_PAIR), "pair-counts")
     # What a state's arcs leave over is the weight of its failure arc.
-    taken = arcs.groupBy(F.expr(f"arc div {max(1, len(words))}").alias("state")
-                         ).agg(F.sum(F.col("n") - DISCOUNT).alias("n")
-                               ).toPandas()
-    left = np.ones(len(words))
-    left[taken.state.to_numpy(np.int64)] -= (
-        taken.n.to_numpy(float) / n[taken.state.to_numpy(np.int64)])
+    taken = arcs.groupBy("before").agg(
+        F.sum(F.col("n") - DISCOUNT).alias("taken"))
+    held = taken.where(F.col("before") >= 0).toPandas()
+    at = held.before.to_numpy(np.int64)
+    left = np.ones(len(codes))
+    left[at] -= held.taken.to_numpy(float) / n[at]
     states = states._replace(backoff=np.log10(left))
-    held = arcs.where(F.col("n") >= least).toPandas().sort_values("arc")
-    arc = held.arc.to_numpy(np.int64)
+    rare = stage(counts.where(~is_held).select(
+        F.col("word").bitwiseOR(F.lit(RARE)).alias("word"), "n").join(
+        taken.where(F.col("before") < 0).withColumnRenamed("before", "word"),
+        "word", "left").select("word", "n", F.log10(
+            1 - F.coalesce("taken", F.lit(0.0)) / F.col("n")).alias(
+                "backoff")), "rare-words")
+    # An arc is as rare as its rarer word, so these join held words only.
+    held = arcs.where(F.col("n") >= least).toPandas().sort_values(
+        ["before", "word"])
+    before, word = (held[c].to_numpy(np.int64) for c in ("before", "word"))
     automaton = states._replace(
-        arcs=arc, weights=states.weigh(arc, held.n.to_numpy(np.int64))[0])
-    return Model(counts, _gains(arcs.where(F.col("n") < least), states),
-                 tokens, distinct, automaton)
+        arcs=states.arc_ids(before, word),
+        weights=_weigh(held.n.to_numpy(np.int64), n[before],
+                       states.backoff[before], root[word])[0])
+    model = Model(counts, rare, arcs, tokens, distinct, automaton)
+    return model._replace(gains=_gains(arcs.where(F.col("n") < least), rare,
+                                       states, model.log_unigram))
 
 
-def _gains(arcs: DataFrame, states: Automaton) -> DataFrame:
+def _gains(arcs: DataFrame, rare: DataFrame, states: Automaton,
+           log_unigram) -> DataFrame:
     """(arc, gain): how much likelier (log10) each arc is than the way over
     the root."""
     shared = arcs.sparkSession.sparkContext.broadcast(states)
+    is_held = (F.col("before") >= 0) & (F.col("word") >= 0)
+    # Only arcs of rare words need the tables.
+    joined = arcs.where(~is_held).join(rare.select(
+        F.col("word").alias("before"), F.col("n").alias("seen"), "backoff"),
+        "before", "left").join(rare.select(
+            "word", log_unigram(F.col("n")).alias("root")), "word", "left")
+    columns = ["before", "word", "n", "seen", "backoff", "root"]
 
     def weigh(batches):
+        states = shared.value
         for batch in batches:
-            direct, around = shared.value.weigh(
-                batch["arc"].to_numpy(), batch["n"].to_numpy())
+            before, word, n, seen, backoff, root = (
+                c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            direct, around = _weigh(
+                n, _held(states.seen, before, seen),
+                _held(states.backoff, before, backoff),
+                _held(states.root, word, root))
             yield pa.RecordBatch.from_arrays(
-                [batch["arc"], pa.array(direct - around)], ["arc", "gain"])
+                [pa.array(states.arc_ids(before, word)),
+                 pa.array(direct - around)], ["arc", "gain"])
 
-    return arcs.mapInArrow(weigh, "arc long, gain double")
+    return arcs.where(is_held).unionByName(
+        joined, allowMissingColumns=True).select(
+        *[F.col(c).cast("double") if c in columns[3:] else c
+          for c in columns]).mapInArrow(weigh, "arc long, gain double")
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -206,12 +245,10 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     def read(ids, texts):
         automaton = shared.value
         codes, first = token_codes(texts)
-        state = automaton.states(codes)
-        common = state >= 0
-        root = np.where(common, automaton.root[state], 0.0) \
-            if len(automaton.root) else np.zeros(len(state))
-        score, arc = automaton.read(state, first) if len(automaton.words) \
-            else (np.zeros(len(texts)), np.full(len(state), -1))
+        word = automaton.ids(codes)
+        common = word >= 0
+        root = _held(automaton.root, word)
+        score, arc, missing = automaton.read(word, first)
 
         def by_text(values, chosen):
             return np.split(values[chosen], np.searchsorted(
@@ -222,7 +259,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         return (np.arange(start, start + len(texts)), ids, np.diff(first),
                 np.add.reduceat(common.astype(np.int64), first[:-1]),
                 np.add.reduceat(root, first[:-1]), score,
-                by_text(codes.view(np.int64), ~common), by_text(arc, arc >= 0))
+                by_text(word, ~common), by_text(arc, missing))
 
     read.rows = 0
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -231,8 +268,9 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         f"row long, doc_id {kind}, n_tokens long, n_common long, root double, "
         "path double, words array<long>, arcs array<long>", read), "scores")
     words = known.select("row", F.explode("words").alias("word")).join(
-        model.counts, "word", "left").select(
-        "row", F.coalesce("n", F.lit(0)).alias("n"), F.lit(0.0).alias("gain"))
+        model.rare, "word", "left").select(
+        "row", F.coalesce("n", F.lit(0)).alias("n"),
+        F.coalesce("backoff", F.lit(0.0)).alias("gain"))
     arcs = known.select("row", F.explode("arcs").alias("arc")).join(
         model.gains, "arc").select("row", F.lit(None).cast("long").alias("n"),
                                    "gain")

@@ -257,14 +257,14 @@ def test_language_model_is_a_distribution(spark, docs, rows):
 
 @pytest.mark.parametrize("min_share", [0.0, 0.004, 0.02])
 def test_language_model_scores(spark, docs, rows, min_share):
-    """Arcs that are joined count the same as those that every task holds."""
+    """Words and arcs that are joined count the same as those that every task
+    holds: any word seen twice is a state."""
     texts = {i: re.findall(r"[^\x20\x09-\x0D]+", lower(t or "")) + [None]
              for i, t, *_ in rows}
     counts = Counter(w for t in texts.values() for w in t)
     pairs = Counter(p for t in texts.values() for p in zip([None] + t, t))
     total = sum(counts.values())
-    least = max(2, total * min_share)
-    states = {w for w in counts if counts[w] >= least or w is None}
+    states = {w for w in counts if counts[w] >= 2 or w is None}
     arcs = {p: n for p, n in pairs.items() if n >= 2 and states.issuperset(p)}
     taken = Counter()
     for (before, _), n in arcs.items():
