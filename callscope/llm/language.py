@@ -123,23 +123,30 @@ def labelled_sample(docs: DataFrame, per_language: int) -> DataFrame:
 
 def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
           centroids: int = CENTROIDS) -> Model:
-    """Fit a model on a bounded sample of labelled ``docs`` (doc_id, text,
-    lang).  The driver receives a few vectors per language."""
+    """Fit a model on labelled ``docs`` (doc_id, text, lang).
+
+    The centroids come from a bounded sample; the gram frequencies and the
+    least cosines from all labelled texts.  The driver receives a few vectors
+    per language."""
+    labelled = docs.where(F.col("lang").isNotNull()
+                          & F.col("text").rlike(r"\p{L}")).select("text")
     sample = stage(labelled_sample(docs, per_language)
                    .select("lang", "text").repartition(F.col("lang")),
                    "language-sample")
 
     def frequencies(texts):
-        total = np.zeros(DIMENSIONS, np.int64)
+        seen = np.zeros(DIMENSIONS + 1, np.int64)
         for text in texts:
-            total += gram_counts(text) > 0
-        return [len(texts)], [total]
-
-    n, seen = 0, np.zeros(DIMENSIONS, np.int64)
-    for count, part in map_texts(sample.select("text"), "n long, seen "
-                                 "array<long>", frequencies).toLocalIterator():
-        n += count
-        seen += np.array(part)
+            seen[:-1] += gram_counts(text) > 0
+        seen[-1] = len(texts)
+        slot = np.flatnonzero(seen)
+        return slot, seen[slot]
+
+    seen = np.zeros(DIMENSIONS + 1, np.int64)
+    for slot, n in map_texts(labelled, "slot long, n long", frequencies
+                             ).groupBy("slot").agg(F.sum("n")).collect():
+        seen[slot] = n
+    n, seen = seen[-1], seen[:-1]
     idf = np.log((1 + n) / (1 + seen)).astype(np.float32) + 0.1
     blank = Model(idf, np.zeros((0, DIMENSIONS), np.float32), [],
                   np.zeros(32))
@@ -161,8 +168,8 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
     def closeness(texts):
         return [length_class(t) for t in texts], model.nearest(texts)[1]
 
-    least = dict(map_texts(sample.select("text"), "size int, cosine double",
-                           closeness).groupBy("size").min("cosine").collect())
+    least = dict(map_texts(labelled, "size int, cosine double", closeness)
+                 .groupBy("size").min("cosine").collect())
     floor = np.array([min([c for size, c in least.items() if size <= k]
                           or [0.0]) for k in range(32)])
     return model._replace(floor=REJECT_SHARE * floor)

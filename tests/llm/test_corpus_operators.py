@@ -305,6 +305,18 @@ def test_language_ids(spark):
         [("中文字符測試" * 90,)], "text string"), model).collect())
 
 
+def test_labelled_texts_outside_the_sample_are_accepted(spark):
+    """Few short texts are in the sample; the others are accepted as well."""
+    rng = random.Random(3)
+    word = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    texts = [" ".join(word(5) for _ in range(80)) for _ in range(60)] + [
+        word(3) for _ in range(60)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string")
+    found = language.identify(docs, language.train(docs, per_language=8))
+    assert found.where("rejected").count() == 0
+
+
 def test_warc_round_trip_and_damage(spark, tmp_path):
     pages = [(1, "u", "same"), (2, "u", "same"), (3, None, None), (4, "u", ""),
              (5, "é\n", "<p>é</p>" * 9000), (None, "u", "same")]
