@@ -38,6 +38,8 @@ SAMPLED_PERCENT = 30
 #: Sets and shingles of one block.
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 1 << 20
+#: Bits, as a power of two, that tell tasks which texts are worth a shuffle.
+MARK_BITS = 26
 
 
 def shingle_sets(texts: list[str | None],
@@ -71,6 +73,22 @@ def _set_code(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
+def _marked(docs: DataFrame, codes: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text_code could be among ``codes``, for a join
+    that doesn't have to shuffle the other texts.
+
+    One bit is set for each code.  There are 2 ** MARK_BITS bits in rows of 64,
+    so at most 16 MB are broadcast; the more codes, the more other texts pass.
+    """
+    slot = F.col("text_code").bitwiseAND(F.lit((1 << MARK_BITS) - 1))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"),
+                          slot.bitwiseAND(F.lit(63)).cast("int"))
+    marks = codes.groupBy(F.shiftright(slot, 6).alias("_row")).agg(
+        F.bit_or(bit).alias("_bits"))
+    return docs.join(F.broadcast(marks), (F.shiftright(slot, 6) == F.col(
+        "_row")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+
+
 def _candidate_sets(docs: DataFrame, percent: int
                     ) -> tuple[DataFrame, DataFrame]:
     """All documents with the code of their set (doc_id, n, code), and the sets
@@ -96,17 +114,15 @@ def _candidate_sets(docs: DataFrame, percent: int
         F.min(F.struct("doc_id", "text_code")).alias("first")).join(
         lone, "code", "left").where(
         F.coalesce("lone", F.lit(0)) <= _lacking(F.col("n"), percent))
-    passed = stage(passed.select(F.col("first.doc_id").alias("_id"),
-                                 F.col("first.text_code").alias("_code")),
-                   "shared-sets")
+    passed = stage(passed.select("first.*"), "shared-sets")
 
     def whole(texts):
         sets = shingle_sets(texts)
         return ([_set_code(s) for s in sets], [len(s) for s in sets],
                 [s.view(np.int64) for s in sets])
 
-    chosen = docs.select("doc_id", text_code, "text").join(
-        passed, F.col("doc_id").eqNullSafe(F.col("_id"))
+    chosen = _marked(docs.select("doc_id", text_code, "text"), passed).join(
+        passed.toDF("_id", "_code"), F.col("doc_id").eqNullSafe(F.col("_id"))
         & (F.col("text_code") == F.col("_code")), "left_semi")
     return sampled.drop("sample", "text_code"), stage(map_texts(
         chosen.select("text"), "code long, n long, shingles array<long>",
@@ -199,15 +215,16 @@ def _links(sets: DataFrame, percent: int, block_sets: int,
     """Links (a, b) between the codes of ordered ``sets``."""
     regions = components(sets.select(
         F.col("code").alias("a"), F.explode("first").alias("b")))
-    placed = stage(sets.join(regions.withColumnRenamed("node", "code"), "code"),
-                   "regions")
+    placed = stage(sets.select("code", F.size("shingles").alias("size")).join(
+        regions.withColumnRenamed("node", "code"), "code"), "regions")
     sizes = stage(placed.groupBy("component").agg(
         F.count("*").alias("sets"), F.greatest(
             F.ceil(F.count("*") / block_sets),
-            F.ceil(F.sum(F.size("shingles")) / block_shingles)).alias(
-                "blocks")).where("sets > 1"), "region-sizes")
+            F.ceil(F.sum("size") / block_shingles)).alias("blocks")).where(
+        "sets > 1"), "region-sizes")
     own = F.pmod(F.xxhash64("code"), F.col("blocks"))
-    dealt = placed.join(sizes, "component").withColumn("own", own).withColumn(
+    dealt = sets.join(placed.join(sizes, "component").select(
+        "code", "component", "blocks", own.alias("own")), "code").withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"),
                                       F.col("blocks") - 1)))
     dealt = dealt.select(
