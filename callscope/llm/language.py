@@ -181,7 +181,8 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     Texts that are NULL or have no letter get the language "und", score 0,
     and are rejected.  Any other text gets a learned language, also when it
-    is rejected for its distance.
+    is rejected for its distance.  A model without languages, learned from a
+    corpus without labels, gives "und" and rejects nothing.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -191,7 +192,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                   if has_letter(t) and model.languages]
         language = [UNKNOWN] * len(texts)
         score = np.zeros(len(texts))
-        rejected = np.ones(len(texts), bool)
+        rejected = np.full(len(texts), bool(model.languages))
         if usable:
             chosen = [texts[i] for i in usable]
             near, cosine = model.nearest(chosen)

@@ -285,6 +285,22 @@ def test_language_model_scores(spark, docs, rows, min_share):
             math.log10(chance(*p)) for p in zip([None] + text, text)))
 
 
+def test_texts_of_one_task_are_scored_apart(spark, docs, rows):
+    """Several batches in one task, the later ones smaller."""
+    model = lm.train(docs, 1.0)
+    want = {r.doc_id: r for r in lm.score(docs, model).collect()}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        found = lm.score(docs.repartition(1), model).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(found) == len(rows)
+    for r in found:
+        assert r.n_known == want[r.doc_id].n_known <= r.n_tokens
+        assert r.base_score == pytest.approx(want[r.doc_id].base_score)
+        assert r.score == pytest.approx(want[r.doc_id].score)
+
+
 def test_language_ids(spark):
     rng = random.Random(5)
     syllables = {"en": "the ing ou tion wh", "de": "sch ung ein cht ß",
