@@ -1,13 +1,11 @@
-"""Audio stages over a table of recordings, each one ``mapInArrow`` pass.
-
-A recordings DataFrame has a key column (``path`` or ``audio_filename``)
-and either a ``content`` binary column (from ``binaryFile``) or the columns
-a ``fetch`` callable needs to produce the bytes inside the task.  The bytes
-are decoded one recording at a time and never leave the Python worker:
-every stage returns small rows (file facts, channel sums, per-segment
-statistics or logits).  Segment lists travel on the recording's row, split
-into bounded pieces upstream so that a call with a huge number of segments
-is spread over many rows and tasks.
+"""Audio stages over a table of recordings, each a ``mapInArrow`` pass.
+
+A recordings DataFrame has a key column (``path`` or ``audio_filename``) and
+says where its bytes are: in a ``path`` that tasks open, in the columns that a
+``fetch`` callable reads, or in a ``content`` column.  Of files, tasks read only
+the header and the stretches they need, so files of any size work, and several
+tasks share a long one.  Samples stay in the Python worker: every stage returns
+small rows (file facts, channel sums, per-segment statistics or logits).
 """
 
 from __future__ import annotations
@@ -23,7 +21,9 @@ from pyspark.sql import types as T
 
 from callscope.functions.columns import TARGET_RATE
 from callscope.operators import wav
+from callscope.sources.recordings import open_recording
 
+# Returns a recording's bytes, or a file opened for reading at any place.
 Fetch = Callable[[dict], Any]
 
 # Validation limits of a scorable chunk, in samples at 16 kHz, and the RMS
@@ -32,6 +32,8 @@ MIN_SAMPLES = 16000
 MAX_SAMPLES = 120000
 RMS_FLOOR = 0.001
 FULL_SCALE_16BIT = 32768.0
+# Frames of a file that one task goes through.
+RANGE_FRAMES = 1 << 26
 
 
 def _value(col: pa.Array, i: int):
@@ -45,7 +47,8 @@ def _value(col: pa.Array, i: int):
 
 def _iter_recordings(batches: Iterator[pa.RecordBatch], key: str,
                      fetch: Fetch | None, extra: list[str]):
-    """Yield (key, row_values, bytes_or_error) per recording row."""
+    """Yield (key, row_values, bytes or file, error) per recording row."""
+    fetch = fetch or open_recording
     for batch in batches:
         names = batch.schema.names
         cols = {n: batch.column(n) for n in names}
@@ -56,21 +59,24 @@ def _iter_recordings(batches: Iterator[pa.RecordBatch], key: str,
             try:
                 if "content" in cols:
                     data = _value(cols["content"], i)
-                if data is None and fetch is not None:
+                else:
                     data = fetch(row)
             except Exception as exc:  # an unreadable file, not a failed task
                 err = f"{type(exc).__name__}: {exc}"
             yield row[key], row, data, err
+            if hasattr(data, "close"):
+                data.close()
 
 
 def _decode(data, err):
     """(status, Wav or None, error)."""
     if err is not None:
         return "undecodable", None, err
-    if data is None or len(data) == 0:
+    is_file = hasattr(data, "read")
+    if data is None or not (data.seek(0, 2) if is_file else len(data)):
         return "empty", None, None
     try:
-        return "ok", wav.parse(data), None
+        return "ok", (wav.open_wav if is_file else wav.parse)(data), None
     except wav.WavError as exc:
         return "undecodable", None, str(exc)
 
@@ -119,69 +125,114 @@ def _key_field(df: DataFrame, key: str) -> T.StructField:
 
 # --- whole-file stages -------------------------------------------------------
 
-def decode_recordings(recordings: DataFrame, key: str = "path",
-                      fetch: Fetch | None = None) -> DataFrame:
-    """Status, sample rate, channels, frames and non-zero samples per file.
-
-    status is 'ok', 'empty' (no bytes) or 'undecodable'; the numbers are
-    NULL unless the file decoded.
-    """
+def _in_ranges(recordings: DataFrame, key: str, fetch: Fetch | None
+               ) -> DataFrame:
+    """The recordings with a number each (``_row``), once for every stretch of
+    RANGE_FRAMES frames from ``_start`` on.  Rows that carry their bytes stay
+    single."""
+    numbered = _spread(recordings).withColumn(
+        "_row", F.monotonically_increasing_id())
+    if "content" in recordings.columns:
+        return numbered.withColumn("_start", F.lit(None).cast("long"))
+    schema = T.StructType([*numbered.schema,
+                           T.StructField("_frames", T.LongType())])
+
+    def measure(batches):
+        for batch in batches:
+            frames = []
+            for _k, _row, data, err in _iter_recordings([batch], key, fetch,
+                                                        []):
+                w = _decode(data, err)[1]
+                frames.append(w.frames if w else 0)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(frames, pa.int64())],
+                [*batch.schema.names, "_frames"])
+
+    last = F.greatest(F.col("_frames") - 1, F.lit(0))
+    return _spread(numbered.mapInArrow(measure, schema).withColumn(
+        "_start", F.explode(F.sequence(F.lit(0).cast("long"), last,
+                                       F.lit(RANGE_FRAMES).cast("long"))))
+        .drop("_frames"))
+
+
+_FILE_FACTS = ["status", "error", "sample_rate", "channels", "frames"]
+
+
+def _measured(recordings: DataFrame, key: str, fetch: Fetch | None,
+              measure: Callable, fields: str) -> DataFrame:
+    """Facts of each file and ``measure(wav, channel, start, stop)`` of each
+    channel and stretch; one row without a channel for unreadable files."""
     schema = T.StructType([
-        _key_field(recordings, key), T.StructField("status", T.StringType()),
-        T.StructField("sample_rate", T.IntegerType()),
-        T.StructField("channels", T.IntegerType()),
-        T.StructField("frames", T.LongType()),
-        T.StructField("nonzero_samples", T.LongType()),
-        T.StructField("error", T.StringType())])
+        T.StructField("_row", T.LongType()), _key_field(recordings, key),
+        *T.StructType.fromDDL("status string, error string, sample_rate int, "
+                              f"channels int, frames long, channel int, {fields}")])
 
     def run(batches):
-        out = _Out(schema)
-        for k, _row, data, err in _iter_recordings(batches, key, fetch, []):
+        out = _Out(schema, rows=64)
+        for k, row, data, err in _iter_recordings(batches, key, fetch, []):
             status, w, err = _decode(data, err)
-            vals = {key: k, "status": status, "error": err}
+            vals = {key: k, "_row": row["_row"], "status": status, "error": err}
+            found = []
             if w is not None:
                 vals.update(sample_rate=w.rate, channels=w.channels,
-                            frames=w.frames,
-                            nonzero_samples=int(np.count_nonzero(w.data)))
-            b = out.add(**vals)
-            if b is not None:
-                yield b
+                            frames=w.frames)
+                start = row["_start"]
+                stop = w.frames if start is None else min(
+                    start + RANGE_FRAMES, w.frames)
+                found = [{"channel": c, **measure(w, c, start or 0, stop)}
+                         for c in range(w.channels)]
+            for more in found or [{}]:
+                b = out.add(**vals, **more)
+                if b is not None:
+                    yield b
         b = out.flush()
         if b is not None:
             yield b
 
-    return _spread(recordings).mapInArrow(run, schema)
+    return _in_ranges(recordings, key, fetch).mapInArrow(run, schema)
+
+
+def _levels(w: wav.Wav, channel: int, start: int, stop: int) -> dict:
+    nonzero, total = 0, 0.0
+    for block in w.blocks(start, stop):
+        x = block[:, channel]
+        nonzero += int(np.count_nonzero(x))
+        total += float(np.sum(x, dtype=np.float64 if w.is_float else np.int64))
+    return {"nonzero": nonzero, "level": total}
+
+
+def decode_recordings(recordings: DataFrame, key: str = "path",
+                      fetch: Fetch | None = None) -> DataFrame:
+    """Status, sample rate, channels, frames and non-zero samples per file.
+
+    status is 'ok', 'empty' (no bytes) or 'undecodable', with the error; the
+    numbers are NULL unless the file decoded.
+    """
+    return _measured(recordings, key, fetch, _levels,
+                     "nonzero long, level double").groupBy(
+        "_row", key, *_FILE_FACTS).agg(
+        F.sum("nonzero").alias("nonzero_samples")).select(
+        key, "status", "sample_rate", "channels", "frames", "nonzero_samples",
+        "error")
+
+
+def unreadable_recordings(decoded: DataFrame, key: str = "path") -> DataFrame:
+    """(key, reason) of the files that :func:`decode_recordings` could not
+    read."""
+    return decoded.where(F.col("status") != "ok").select(
+        key, F.concat_ws(": ", "status", "error").alias("reason"))
 
 
 def split_channels(recordings: DataFrame, key: str = "path",
                    fetch: Fetch | None = None) -> DataFrame:
     """One row per decoded file and channel: frames, non-zero samples and
     the sum of its sample values."""
-    schema = T.StructType([
-        _key_field(recordings, key), T.StructField("channel", T.IntegerType()),
-        T.StructField("frames", T.LongType()),
-        T.StructField("nonzero_samples", T.LongType()),
-        T.StructField("level_sum", T.LongType())])
-
-    def run(batches):
-        out = _Out(schema)
-        for k, _row, data, err in _iter_recordings(batches, key, fetch, []):
-            status, w, _ = _decode(data, err)
-            if w is None:
-                continue
-            for c in range(w.channels):
-                x = w.channel(c)
-                b = out.add(**{key: k}, channel=c, frames=w.frames,
-                            nonzero_samples=int(np.count_nonzero(x)),
-                            level_sum=int(np.sum(x, dtype=np.int64))
-                            if not w.is_float else int(round(float(np.sum(x)))))
-                if b is not None:
-                    yield b
-        b = out.flush()
-        if b is not None:
-            yield b
-
-    return _spread(recordings).mapInArrow(run, schema)
+    return _measured(recordings, key, fetch, _levels,
+                     "nonzero long, level double").where(
+        F.col("channel").isNotNull()).groupBy(
+        "_row", key, "channel", "frames").agg(
+        F.sum("nonzero").alias("nonzero_samples"),
+        F.round(F.sum("level")).cast("long").alias("level_sum")).drop("_row")
 
 
 def resample_recordings(recordings: DataFrame, key: str = "path",
@@ -194,52 +245,43 @@ def resample_recordings(recordings: DataFrame, key: str = "path",
     least ``margin_ms`` away from any level change (fraction of the peak),
     which measures passband fidelity on piecewise-constant test signals.
     """
-    schema = T.StructType([
-        _key_field(recordings, key),
-        T.StructField("sample_rate", T.IntegerType()),
-        T.StructField("channels", T.IntegerType()),
-        T.StructField("out_frames", T.LongType()),
-        T.StructField("max_dev", T.DoubleType())])
     block = 1 << 20
 
-    def run(batches):
-        out = _Out(schema, rows=64)
-        for k, _row, data, err in _iter_recordings(batches, key, fetch, []):
-            _status, w, _ = _decode(data, err)
-            if w is None:
-                continue
-            n_out = wav.out_frames(w.frames, w.rate, target)
-            dev = 0.0
-            pad = int(w.rate * margin_ms / 1000) + 2
-            for c in range(w.channels):
-                x = w.channel(c)
-                peak = float(np.max(np.abs(x))) if w.frames else 0.0
-                for j0 in range(0, n_out, block):
-                    j1 = min(n_out, j0 + block)
-                    y = wav.resample(x, w.rate, target, j0, j1)
-                    lo = max(0, (j0 * w.rate) // target - pad)
-                    hi = min(w.frames, ((j1 - 1) * w.rate) // target + pad)
-                    seg = np.asarray(x[lo:hi], dtype=np.float64)
-                    dev = max(dev, _window_deviation(
-                        seg, lo, y, j0, w.rate, target, margin_ms / 1000,
-                        peak))
-            b = out.add(**{key: k}, sample_rate=w.rate, channels=w.channels,
-                        out_frames=n_out, max_dev=dev)
-            if b is not None:
-                yield b
-        b = out.flush()
-        if b is not None:
-            yield b
-
-    return _spread(recordings).mapInArrow(run, schema)
-
-
-def _window_deviation(seg, seg_lo, y, j0, rate, target, margin_s, peak):
+    def measure(w, channel, start, stop):
+        x = w.channel(channel)
+        pad = int(w.rate * margin_ms / 1000) + 2
+        dev = peak = 0.0
+        first, last = (wav.out_frames(at, w.rate, target)
+                       for at in (start, stop))
+        for j0 in range(first, last, block):
+            j1 = min(last, j0 + block)
+            y = wav.resample(x, w.rate, target, j0, j1)
+            lo = max(0, (j0 * w.rate) // target - pad)
+            hi = min(w.frames, ((j1 - 1) * w.rate) // target + pad)
+            seg = np.asarray(x[lo:hi], dtype=np.float64)
+            peak = max(peak, float(np.max(np.abs(seg), initial=0.0)))
+            dev = max(dev, _window_deviation(seg, lo, y, j0, w.rate, target,
+                                             margin_ms / 1000))
+        return {"dev": dev, "peak": peak}
+
+    found = _measured(recordings, key, fetch, measure,
+                      "dev double, peak double").where(
+        F.col("channel").isNotNull())
+    scaled = found.groupBy("_row", key, "sample_rate", "channels", "frames",
+                           "channel").agg(
+        (F.max("dev") / F.greatest(F.max("peak"), F.lit(1.0))).alias("dev"))
+    return scaled.groupBy("_row", key, "sample_rate", "channels", "frames").agg(
+        F.max("dev").alias("max_dev")).select(
+        key, "sample_rate", "channels", F.ceil(
+            F.col("frames") * target / F.col("sample_rate")).alias(
+            "out_frames"), "max_dev")
+
+
+def _window_deviation(seg, seg_lo, y, j0, rate, target, margin_s):
     """Largest |y - held input level| over the output block y (starting at
     output sample j0) for samples at least ``margin_s`` from every level
-    change of the input, as a fraction of the channel's peak.  ``seg`` holds
-    the input frames from ``seg_lo`` on, covering the block plus margins."""
-    scale = max(peak, 1.0)
+    change of the input.  ``seg`` holds the input frames from ``seg_lo`` on,
+    covering the block plus margins."""
     if y.size == 0 or seg.size == 0:
         return 0.0
     changes = (np.flatnonzero(np.diff(seg)) + 1 + seg_lo) / rate
@@ -256,7 +298,7 @@ def _window_deviation(seg, seg_lo, y, j0, rate, target, margin_s, peak):
         far = np.ones(y.size, dtype=bool)
     if not far.any():
         return 0.0
-    return float(np.max(np.abs(y[far] - held[far])) / scale)
+    return float(np.max(np.abs(y[far] - held[far])))
 
 
 # --- per-segment stages ------------------------------------------------------

@@ -1,14 +1,16 @@
 """PCM WAV reading and band-limited resampling, run inside Spark tasks.
 
-These are small NumPy helpers for one recording at a time: the header is
-parsed in place, channels are strided views of the file's bytes, and only
-the samples a caller asks for are converted or resampled.
+These are small NumPy helpers for one recording at a time.  Of bytes in
+memory, channels are strided views; of an open file, only the header is read
+at first, and then the stretches of samples that a caller asks for.
 """
 
 from __future__ import annotations
 
 import struct
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
@@ -17,6 +19,21 @@ class WavError(ValueError):
     """The bytes are not a readable PCM WAV file."""
 
 
+class Header(NamedTuple):
+    """What a WAV file's chunks say, and where its samples lie."""
+
+    rate: int
+    channels: int
+    bits: int
+    is_float: bool
+    frames: int
+    data_at: int
+
+    @property
+    def frame_bytes(self) -> int:
+        return self.channels * self.bits // 8
+
+
 @dataclass
 class Wav:
     rate: int
@@ -24,11 +41,48 @@ class Wav:
     bits: int
     is_float: bool
     frames: int
-    data: np.ndarray  # shape (frames, channels), raw sample values
+    data: np.ndarray | FileSamples  # shape (frames, channels), raw values
+
+    def channel(self, c: int) -> np.ndarray | FileChannel:
+        """Samples of channel ``c``, to be sliced.  Bytes in memory give a view
+        (no copy); a file is read slice by slice."""
+        return self.data[:, c] if isinstance(self.data, np.ndarray) else \
+            FileChannel(self.data, c)
+
+    def blocks(self, start: int = 0, stop: int | None = None,
+               size: int = 1 << 22) -> Iterator[np.ndarray]:
+        """The frames [start, stop) in pieces of bounded size."""
+        stop = self.frames if stop is None else min(stop, self.frames)
+        for at in range(start, stop, size):
+            yield self.data[at:min(stop, at + size)]
+
+
+class FileSamples:
+    """The frames of an open WAV file, read when they are sliced."""
+
+    def __init__(self, file: BinaryIO, header: Header):
+        self.file, self.header = file, header
 
-    def channel(self, c: int) -> np.ndarray:
-        """Samples of channel ``c`` as a view (no copy)."""
-        return self.data[:, c]
+    def __getitem__(self, frames: slice) -> np.ndarray:
+        h = self.header
+        start, stop, _ = frames.indices(h.frames)
+        n = max(0, stop - start)
+        raw = _read_at(self.file, h.data_at + start * h.frame_bytes,
+                       n * h.frame_bytes)
+        if len(raw) < n * h.frame_bytes:
+            raise WavError("the file became shorter while it was read")
+        return _samples(raw, n, h.channels, h.bits, h.is_float)
+
+
+class FileChannel:
+    """One channel of an open file, sliced like an array."""
+
+    def __init__(self, samples: FileSamples, channel: int):
+        self.samples, self.number = samples, channel
+        self.shape = (samples.header.frames,)
+
+    def __getitem__(self, frames: slice) -> np.ndarray:
+        return self.samples[frames][:, self.number]
 
 
 _DTYPES = {(8, False): np.uint8, (16, False): np.dtype("<i2"),
@@ -36,46 +90,77 @@ _DTYPES = {(8, False): np.uint8, (16, False): np.dtype("<i2"),
            (64, True): np.dtype("<f8")}
 
 
-def parse(buf) -> Wav:
-    """Parse a RIFF/WAVE buffer without copying the sample data.
+def _read_at(file: BinaryIO, at: int, size: int) -> bytes:
+    file.seek(at)
+    parts = []
+    while size > 0:
+        part = file.read(size)
+        if not part:
+            break
+        parts.append(part)
+        size -= len(part)
+    return parts[0] if len(parts) == 1 else b"".join(parts)
+
+
+def read_header(read: Callable[[int, int], bytes], length: int) -> Header:
+    """Read the chunks up to the samples of a file of ``length`` bytes.
 
-    Accepts PCM integer (8, 16, 24, 32 bit) and IEEE float (32, 64 bit),
-    including the extensible format.  A data chunk cut short by a truncated
-    file is read up to its last complete frame.
+    ``read`` returns the bytes from a position on.  Accepts PCM integer (8, 16,
+    24, 32 bit) and IEEE float (32, 64 bit), including the extensible format,
+    and the 64-bit forms RF64 and BW64 for files over 4 GiB.  Samples cut short
+    by a truncated file count up to the last complete frame.
     """
-    mv = memoryview(buf)
-    if len(mv) < 12 or bytes(mv[0:4]) != b"RIFF" or bytes(mv[8:12]) != b"WAVE":
+    head = bytes(read(0, 12))
+    if len(head) < 12 or head[:4] not in (b"RIFF", b"RF64", b"BW64") or \
+            head[8:] != b"WAVE":
         raise WavError("not a RIFF/WAVE file")
-    pos, fmt = 12, None
-    while pos + 8 <= len(mv):
-        cid = bytes(mv[pos:pos + 4])
-        size = struct.unpack_from("<I", mv, pos + 4)[0]
+    pos, fmt, long_size = 12, None, None
+    while pos + 8 <= length:
+        name, size = struct.unpack("<4sI", bytes(read(pos, 8)))
         body = pos + 8
-        if cid == b"fmt ":
-            if size < 16 or body + 16 > len(mv):
+        if name == b"ds64":
+            long_size = struct.unpack("<8xQ", bytes(read(body, 16)))[0]
+        elif name == b"fmt ":
+            if size < 16 or body + 16 > length:
                 raise WavError("short fmt chunk")
-            tag, ch, rate, _bps, align, bits = struct.unpack_from(
-                "<HHIIHH", mv, body)
+            tag, ch, rate, _bps, align, bits = struct.unpack(
+                "<HHIIHH", bytes(read(body, 16)))
             if tag == 0xFFFE and size >= 40:
-                tag = struct.unpack_from("<H", mv, body + 24)[0]
+                tag = struct.unpack("<H", bytes(read(body + 24, 2)))[0]
             fmt = (tag, ch, rate, align, bits)
-        elif cid == b"data":
+        elif name == b"data":
             if fmt is None:
                 raise WavError("data before fmt")
             tag, ch, rate, align, bits = fmt
             if tag not in (1, 3) or ch < 1 or rate < 1:
                 raise WavError("unsupported encoding")
-            if align != ch * (bits // 8) or bits % 8:
+            if align != ch * (bits // 8) or bits % 8 or not align:
                 raise WavError("inconsistent block alignment")
-            avail = min(size, len(mv) - body)
-            frames = avail // align
-            raw = mv[body:body + frames * align]
-            return Wav(rate, ch, bits, tag == 3, frames,
-                       _samples(raw, frames, ch, bits, tag == 3))
+            if (bits, tag == 3) not in _DTYPES and (bits, tag) != (24, 1):
+                raise WavError(f"unsupported sample width {bits}")
+            if size == 0xFFFFFFFF and long_size is not None:
+                size = long_size
+            return Header(rate, ch, bits, tag == 3,
+                          min(size, length - body) // align, body)
         pos = body + size + (size & 1)
     raise WavError("no data chunk")
 
 
+def parse(buf) -> Wav:
+    """Parse the bytes of a WAV file without copying the sample data."""
+    mv = memoryview(buf)
+    h = read_header(lambda at, size: mv[at:at + size], len(mv))
+    raw = mv[h.data_at:h.data_at + h.frames * h.frame_bytes]
+    return Wav(*h[:5], _samples(raw, h.frames, h.channels, h.bits, h.is_float))
+
+
+def open_wav(file: BinaryIO) -> Wav:
+    """A WAV file whose samples are read as they are needed."""
+    length = file.seek(0, 2)
+    h = read_header(lambda at, size: _read_at(file, at, size), length)
+    return Wav(*h[:5], FileSamples(file, h))
+
+
 def _samples(raw, frames: int, ch: int, bits: int, is_float: bool
              ) -> np.ndarray:
     if bits == 24 and not is_float:
@@ -83,10 +168,7 @@ def _samples(raw, frames: int, ch: int, bits: int, is_float: bool
         v = (b[:, 0].astype(np.int32) | (b[:, 1].astype(np.int32) << 8)
              | (b[:, 2].astype(np.int8).astype(np.int32) << 16))
         return v.reshape(frames, ch)
-    dt = _DTYPES.get((bits, is_float))
-    if dt is None:
-        raise WavError(f"unsupported sample width {bits}")
-    arr = np.frombuffer(raw, dtype=dt).reshape(frames, ch)
+    arr = np.frombuffer(raw, dtype=_DTYPES[bits, is_float]).reshape(frames, ch)
     if bits == 8:
         return arr.astype(np.int16) - 128
     return arr
@@ -148,11 +230,9 @@ def resample(x: np.ndarray, rate: int, target: int, start: int, stop: int,
         b1 = min(stop, b0 + block)
         in_lo = (b0 * rate) // target + int(taps[0])
         in_hi = ((b1 - 1) * rate) // target + int(taps[-1]) + 1
-        if in_lo >= 0 and in_hi <= n_in:
-            win = np.asarray(x[in_lo:in_hi], dtype=np.float64)
-        else:
-            win = np.asarray(x[np.clip(np.arange(in_lo, in_hi), 0, n_in - 1)],
-                             dtype=np.float64)
+        win = np.asarray(x[max(in_lo, 0):min(in_hi, n_in)], dtype=np.float64)
+        if in_lo < 0 or in_hi > n_in:
+            win = np.pad(win, (max(0, -in_lo), max(0, in_hi - n_in)), "edge")
         for p in range(phases):
             j0 = b0 + ((p - b0) % phases)
             if j0 >= b1:

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from typing import BinaryIO
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.functions.columns import file_name_of
 
 KEY = "audio_filename"
-# Paths handed to one binaryFile read, and so rows of one broadcast path
-# table (about 200 bytes each).
-PATHS_PER_READ = 100_000
-# The largest file that fits one binary value.
-MAX_BYTES = (1 << 31) - 1
 
 
 def best_copies(listing: DataFrame) -> DataFrame:
@@ -43,64 +38,36 @@ def recording_paths(listing: DataFrame, calls: DataFrame) -> DataFrame:
     return calls.select(KEY).join(best, KEY, "left")
 
 
-def existing_paths(spark: SparkSession, paths: list[str]) -> list[str]:
-    """The paths that still exist, asked for in parallel."""
-    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+def listed_recordings(listing: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A loader: calls -> (audio_filename, path) of those that have a file.
 
-    def exists(name: str) -> bool:
-        path = Path(name)
-        return path.getFileSystem(conf).exists(path)
-
-    with ThreadPoolExecutor(32) as pool:
-        return [p for p, there in zip(paths, pool.map(exists, paths)) if there]
+    No file is read yet: tasks open the path with :func:`open_recording` and
+    read only the stretches they need.
+    """
+    def load(calls: DataFrame) -> DataFrame:
+        return recording_paths(listing, calls).where(
+            F.col("path").isNotNull())
 
+    return load
 
-def literal_path(path: str) -> str:
-    """``path`` with the characters escaped that a reader takes as a pattern."""
-    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
+# Hadoop's names of storage schemes that PyArrow knows by another name.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-def binary_file_recordings(spark: SparkSession, listing: DataFrame,
-                           paths_per_read: int = PATHS_PER_READ
-                           ) -> Callable[[DataFrame], DataFrame]:
-    """A loader: calls -> (audio_filename, path, content) via ``binaryFile``.
 
-    Only the chosen paths of the given calls are read, so a run loads just
-    the files it needs.  The path list of one batch of calls (bounded by the
-    batch size) is passed to the reader in pieces of at most
-    ``paths_per_read`` paths; each piece's path table is broadcast to the
-    file rows, so the recording bytes are never shuffled and no broadcast
-    exceeds ``paths_per_read`` rows.
+def open_recording(row: dict) -> BinaryIO:
+    """Open the file at a recording row's ``path`` for reading at any place.
 
-    A call has no row when its file was deleted after the listing or is
-    larger than ``MAX_BYTES``.
+    Local paths and those of the file systems that PyArrow supports work;
+    for other storage, pass the jobs a function of your own.
     """
-
-    def load(calls: DataFrame) -> DataFrame:
-        paths = recording_paths(listing, calls).where(
-            F.col("path").isNotNull())
-        wanted = existing_paths(spark, sorted(
-            r.path for r in paths.select("path").distinct().collect()))
-        if not wanted:
-            return paths.where(F.lit(False)).withColumn(
-                "content", F.lit(None).cast("binary"))
-        parts = []
-        for i in range(0, len(wanted), paths_per_read):
-            piece = wanted[i:i + paths_per_read]
-            files = (spark.read.format("binaryFile")
-                     .option("ignoreMissingFiles", "true")
-                     .load([literal_path(p) for p in piece])
-                     .where(F.col("length") <= MAX_BYTES)
-                     .select(file_name_of().alias(KEY), "content"))
-            # The reader may qualify paths (file:/...), so match on the
-            # file name, which is the call key.
-            mine = (paths if len(wanted) <= paths_per_read
-                    else paths.where(F.col("path").isin(piece)))
-            parts.append(files.join(F.broadcast(mine), KEY))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    return load
+    path = row["path"]
+    scheme, found, rest = path.partition(":")
+    if not found or "/" in scheme or scheme == "file":
+        local = rest if scheme == "file" and found else path
+        return open("/" + local.lstrip("/") if local.startswith("/")
+                    else local, "rb")
+    host, _, name = rest.removeprefix("//").partition("/")
+    system, root = fs.FileSystem.from_uri(
+        f"{_SCHEMES.get(scheme, scheme)}://{host}/")
+    return system.open_input_file(f"{root.rstrip('/')}/{name}")

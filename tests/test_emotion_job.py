@@ -13,10 +13,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from callscope.operators import wav
+from callscope.operators import audio, wav
 from callscope.plans import emotion_job as ej
 from callscope.plans import emotion_repair as er
-from callscope.sources.recordings import binary_file_recordings
+from callscope.sources.recordings import listed_recordings
 
 LABELS = ["angry", "calm", "upset", "fearful", "happy", "sad", "neutral",
           "surprised"]
@@ -77,7 +77,7 @@ def calls(spark, tmp_path):
         "ingested_at", F.lit("2026-01-05 10:00:00").cast("timestamp_ntz"))
     listing = (spark.read.format("binaryFile").load(str(audio_dir))
                .drop("content"))
-    return segments, binary_file_recordings(spark, listing), tmp_path
+    return segments, listed_recordings(listing), tmp_path
 
 
 def test_run_scores_valid_calls_and_resumes(spark, calls):
@@ -139,21 +139,18 @@ def test_broken_model_fails_before_writing(spark, calls):
     assert not os.path.exists(target)
 
 
-def test_small_broadcast_bound_gives_the_same_rows(spark, calls, monkeypatch):
-    """Waves shrink to keep each manifest under the bound; a group larger
-    than the bound on its own still runs, joined without a broadcast."""
-    segments, load, tmp = calls
-    cols = ["audio_filename", "speaker", "text", "start", "end",
-            "emotion_label", "confidence"]
-    wide = ej.run_emotions(spark, segments, str(tmp / "wide"), load,
-                           length_model, calls_per_commit=2).rows
-    monkeypatch.setattr(ej, "BROADCAST_MANIFEST_ROWS", 3)
-    narrow = ej.run_emotions(spark, segments, str(tmp / "narrow"), load,
-                             length_model, calls_per_commit=2)
-    got = narrow.rows.select(*cols)
-    assert narrow.commits == 4
-    assert got.exceptAll(wide.select(*cols)).count() == 0
-    assert wide.select(*cols).exceptAll(got).count() == 0
+def test_one_recording_is_cut_by_several_tasks(spark, calls):
+    """Small manifest pieces give the same rows, each from its own row."""
+    segments, load, _tmp = calls
+    wanted = segments.select("audio_filename").distinct()
+    pieces = ej.manifest(segments, wanted, piece_rows=1)
+    assert pieces.groupBy("audio_filename").count().agg(
+        F.max("count")).first()[0] > 1
+    whole, cut = (ej.score_calls(segments, wanted, load, length_model,
+                                 manifest_df=m).drop("file_error")
+                  for m in (None, pieces))
+    assert whole.count() == cut.count() > 0
+    assert whole.exceptAll(cut).count() == 0
 
 
 def test_catalog_table_target(spark, calls):
@@ -185,33 +182,34 @@ def _shuffled_columns(df):
 
 
 def test_recording_bytes_are_never_shuffled(spark, calls):
-    from callscope.operators import audio
     segments, load, _tmp = calls
     wanted = segments.select("audio_filename").distinct()
-    man = ej.manifest(segments, wanted)
     scored = audio.score_segments(
-        load(wanted).join(F.broadcast(man), "audio_filename")
+        load(wanted).join(ej.manifest(segments, wanted), "audio_filename")
         .drop("_piece"), length_model, "audio_filename")
-    moved = _shuffled_columns(scored)
-    assert not any("content#" in cols for cols in moved), moved
+    assert not any("content#" in cols for cols in _shuffled_columns(scored))
     assert scored.count() > 0
 
 
 def test_bracketed_and_deleted_recordings(spark, tmp_path):
     """A name with pattern characters is read as it is; a file deleted after
-    the listing leaves its call without a row."""
-    for name in ("call [1].wav", "call 1.wav", "gone.wav"):
+    the listing is unreadable."""
+    for name in ("call [1].wav", "call 1.wav", "gone.wav", "a b%20é.wav"):
         _write_call(str(tmp_path), name, 3, [(0, 0.5, 2.0)])
     found = (spark.read.format("binaryFile").load(str(tmp_path))
              .drop("content"))
     listing = spark.createDataFrame(found.collect(), found.schema)
     os.remove(tmp_path / "gone.wav")
-    load = binary_file_recordings(spark, listing)
-    names = spark.createDataFrame([("call [1].wav",), ("gone.wav",)],
-                                  "audio_filename string")
-    assert [r.audio_filename for r in load(names).collect()] == [
-        "call [1].wav"]
-    assert load(names.where("audio_filename = 'gone.wav'")).count() == 0
+    names = spark.createDataFrame(
+        [("call [1].wav",), ("gone.wav",), ("a b%20é.wav",), ("other.wav",)],
+        "audio_filename string")
+    files = {r.audio_filename: r for r in audio.decode_recordings(
+        listed_recordings(listing)(names), "audio_filename").collect()}
+    assert set(files) == {"call [1].wav", "gone.wav", "a b%20é.wav"}
+    assert files["gone.wav"].error.startswith("FileNotFoundError")
+    for name in ("call [1].wav", "a b%20é.wav"):
+        assert (files[name].frames, files[name].nonzero_samples) == (
+            48000, 24000)
 
 
 def test_repair_drops_repeats_and_scores_what_is_missing(spark, tmp_path):
@@ -236,7 +234,7 @@ def test_repair_drops_repeats_and_scores_what_is_missing(spark, tmp_path):
 
     def repair():
         return er.repair_emotions(
-            spark, segments, target, binary_file_recordings(spark, listing),
+            spark, segments, target, listed_recordings(listing),
             length_model)
 
     first = repair()

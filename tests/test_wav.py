@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import io
+import struct
+
 import numpy as np
 import pytest
 
@@ -77,3 +80,29 @@ def test_chunk_stats():
     n, zero, rms, peak = wav.chunk_stats(np.array([3.0, -4.0]))
     assert (n, zero, peak) == (2, False, 4.0)
     assert rms == pytest.approx(np.sqrt(12.5))
+
+
+def long_wav_header(samples: np.ndarray, rate: int) -> bytes:
+    """The samples as an RF64 file, whose sizes have 64 bits."""
+    data = samples.astype("<i2").tobytes()
+    sizes = struct.pack("<QQQI", 36 + len(data), len(data), len(samples), 0)
+    fmt = wav.pcm_bytes(samples, rate)[12:36]
+    return (b"RF64\xff\xff\xff\xffWAVE" + b"ds64" + struct.pack("<I", 28)
+            + sizes + fmt + b"data\xff\xff\xff\xff" + data)
+
+
+@pytest.mark.parametrize("make", [wav.pcm_bytes, long_wav_header])
+@pytest.mark.parametrize("rate", [8000, 16000, 44100])
+def test_open_file_reads_as_bytes_do(make, rate):
+    samples = np.random.default_rng(3).integers(
+        -9999, 9999, size=(20001, 2)).astype(np.int16)
+    blob = make(samples, rate)
+    whole, opened = wav.parse(blob), wav.open_wav(io.BytesIO(blob))
+    assert (opened.frames, opened.rate) == (whole.frames, rate) == (20001, rate)
+    np.testing.assert_array_equal(np.concatenate(list(opened.blocks(
+        5, 20001, 7000))), samples[5:])
+    n = wav.out_frames(20001, rate, 16000)
+    for a, b in ((0, n), (0, 10), (777, 3000), (n - 5, n)):
+        np.testing.assert_array_equal(
+            wav.resample(opened.channel(1), rate, 16000, a, b),
+            wav.resample(whole.channel(1), rate, 16000, a, b))
