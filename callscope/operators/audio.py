@@ -393,72 +393,6 @@ def slice_segments(recordings: DataFrame, key: str = "audio_filename",
     return _spread(recordings).mapInArrow(run, schema)
 
 
-# Samples of waveforms held before they are handed to Spark.
-WAVEFORM_SAMPLES = 1 << 22
-
-
-def segment_waveforms(recordings: DataFrame, key: str = "audio_filename",
-                      fetch: Fetch | None = None,
-                      decode: Callable[[Any], wav.Wav] = wav.parse,
-                      samples: bool = True) -> DataFrame:
-    """Each entry of ``segments`` cut out as 16 kHz samples in PCM units.
-
-    Entries (speaker, start, end, copies) have finite times.  ``waveform`` is
-    NULL outside the recording and for files that ``decode`` can't read, whose
-    ``file_error`` says why.  ``decode`` turns the bytes of any audio format
-    into a ``wav.Wav``.  Without ``samples`` no waveform is cut.
-    """
-    schema = T.StructType([
-        _key_field(recordings, key), T.StructField("start", T.DoubleType()),
-        T.StructField("end", T.DoubleType()),
-        T.StructField("speaker", T.StringType()),
-        T.StructField("copies", T.LongType()),
-        T.StructField("channel", T.IntegerType()),
-        T.StructField("file_error", T.StringType()),
-        T.StructField("in_bounds", T.BooleanType()),
-        T.StructField("waveform", T.ArrayType(T.FloatType()))])
-
-    def read(data, err):
-        if err is None and not data:
-            err = "empty file"
-        if err is not None:
-            return None, err
-        try:
-            return decode(data), None
-        except Exception as exc:  # an unreadable file, not a failed task
-            return None, f"{type(exc).__name__}: {exc}"
-
-    def run(batches):
-        out, held = _Out(schema, rows=1024), 0
-        for k, row, data, err in _iter_recordings(batches, key, fetch, []):
-            w, err = read(data, err)
-            for seg in row["segments"]:
-                vals = {key: k, **seg, "file_error": err}
-                if w is not None:
-                    s, e = _bounds(seg["start"], seg["end"])
-                    ch = _channel_for(seg["speaker"], w.channels)
-                    inb = s >= 0 and e <= wav.out_frames(w.frames, w.rate,
-                                                         TARGET_RATE)
-                    vals.update(channel=ch, in_bounds=inb)
-                    if inb and samples:
-                        vals["waveform"] = np.zeros(0, np.float32) if e <= s \
-                            else np.asarray(wav.resample(
-                                w.channel(ch), w.rate, TARGET_RATE, s, e),
-                                np.float32)
-                        held += max(0, e - s)
-                b = out.add(**vals)
-                if b is None and held >= WAVEFORM_SAMPLES:
-                    b = out.flush()
-                if b is not None:
-                    held = 0
-                    yield b
-        b = out.flush()
-        if b is not None:
-            yield b
-
-    return _spread(recordings).mapInArrow(run, schema)
-
-
 SCORED_SCHEMA_FIELDS = [
     T.StructField("speaker", T.StringType()),
     T.StructField("text", T.StringType()),
@@ -533,13 +467,9 @@ def score_segments(recordings: DataFrame, model_factory: Callable,
                                                  TARGET_RATE, s, e)
                             if scale != 1.0:
                                 chunk = chunk / np.float32(scale)
-                            n, zero, rms, peak = wav.chunk_stats(chunk)
-                            reason = validity(n, zero, rms, min_samples,
-                                             max_samples, rms_floor)
-                            vals.update(all_zero=zero, rms=rms, peak=peak,
-                                        reason=reason)
-                            if reason == "Valid":
-                                vals.update(_classify(model, chunk, peak))
+                            vals.update(_score_chunk(
+                                model, chunk, min_samples, max_samples,
+                                rms_floor))
                 b = out.add(**vals)
                 if b is not None:
                     yield b
@@ -550,6 +480,42 @@ def score_segments(recordings: DataFrame, model_factory: Callable,
     return _spread(recordings).mapInArrow(run, schema)
 
 
+def _score_chunk(model, chunk: np.ndarray, min_samples: int, max_samples: int,
+                 rms_floor: float) -> dict:
+    """Statistics and validity of a chunk, and a valid one's logits."""
+    n, zero, rms, peak = wav.chunk_stats(chunk)
+    reason = validity(n, zero, rms, min_samples, max_samples, rms_floor)
+    found = {"samples": n, "all_zero": zero, "rms": rms, "peak": peak,
+             "reason": reason}
+    return found | (_classify(model, chunk, peak) if reason == "Valid" else {})
+
+
+def score_waveforms(chunks: DataFrame, model_factory: Callable,
+                    min_samples: int = MIN_SAMPLES,
+                    max_samples: int = MAX_SAMPLES,
+                    rms_floor: float = RMS_FLOOR) -> DataFrame:
+    """``chunks`` with their ``waveform`` replaced by its statistics, validity
+    and logits or error.  The model is built once per task."""
+    keep = [c for c in chunks.columns if c != "waveform"]
+    schema = T.StructType([*chunks.select(*keep).schema, *T.StructType.fromDDL(
+        "samples long, all_zero boolean, rms double, peak double, "
+        "reason string, logits array<double>, error string")])
+
+    def run(batches):
+        model = model_factory()
+        out = _Out(schema, rows=1024)
+        for row, chunk in _iter_chunks(batches, "waveform", None, keep):
+            b = out.add(**row, **_score_chunk(model, chunk, min_samples,
+                                              max_samples, rms_floor))
+            if b is not None:
+                yield b
+        b = out.flush()
+        if b is not None:
+            yield b
+
+    return chunks.mapInArrow(run, schema)
+
+
 def normalize_chunk(chunk: np.ndarray, peak: float | None) -> np.ndarray:
     """Divide by the absolute peak when it exceeds 1; otherwise unchanged."""
     c = np.asarray(chunk, dtype=np.float32)
