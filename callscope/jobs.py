@@ -20,7 +20,7 @@ from callscope.operators import intervals as iv
 from callscope.operators import segments as seg
 from callscope.operators import transcripts as tr
 from callscope.operators.clients import onnx_classifier_factory
-from callscope.plans import insights_job, stored_audio
+from callscope.plans import calibration, insights_job, stored_audio
 from callscope.plans import reports as rp
 from callscope.sources.tables import read_named, read_segments, table_path
 
@@ -78,6 +78,19 @@ def emotion_model_evaluation(spark, folder):
         _classifier(spark, folder)).rows
 
 
+def recording_samples(spark, folder):
+    """The stored recordings as 16 kHz samples, in blocks of ten seconds."""
+    return stored_audio.store_samples(_audio(spark, folder)).rows
+
+
+def calibrate_emotion_confidence(spark, folder):
+    """The confidence's current temperature and the one that fits human
+    listeners best."""
+    return calibration.calibrate_confidence(
+        read_named(spark, folder, "labelled_chunks"), _audio(spark, folder),
+        _classifier(spark, folder)).rows
+
+
 def call_insights_model(spark, folder):
     """Insights of pending calls from the recorded language-model replies."""
     segments = _segments(spark, folder)
