@@ -1,7 +1,8 @@
 """Language-model completion as a Spark stage.
 
 The model is supplied by the user as a picklable factory; each Python worker
-builds one client per task and sends one request per non-NULL prompt.  The
+sends one request per non-NULL prompt and keeps a few of them open at once,
+each through a client of its own.  The
 UDF is marked nondeterministic so that Catalyst never duplicates or
 re-orders the call, and callers stage its output before reading it twice.
 """
@@ -9,6 +10,8 @@ re-orders the call, and callers stage its output before reading it twice.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from queue import Empty, SimpleQueue
 from typing import Protocol
 
 import pandas as pd
@@ -41,47 +44,62 @@ def _error_text(exc: BaseException) -> str:
     return f"{type(exc).__name__}: {msg}" if msg else type(exc).__name__
 
 
-def completion_udf(factory: ClientFactory):
+# Requests that a task keeps open at once.
+IN_FLIGHT = 8
+
+
+def completion_udf(factory: ClientFactory, in_flight: int = IN_FLIGHT):
     """Iterator pandas UDF (prompt, request_id) -> struct<response, error>."""
 
     def run(batches: Iterator[tuple[pd.Series, pd.Series]]
             ) -> Iterator[pd.DataFrame]:
-        client = factory()
-        for prompts, ids in batches:
-            responses, errors = [], []
-            for prompt, rid in zip(prompts, ids):
-                if prompt is None or (isinstance(prompt, float)
-                                      and pd.isna(prompt)):
-                    responses.append(None)
-                    errors.append(None)
-                    continue
+        idle: SimpleQueue[CompletionClient] = SimpleQueue()
+        idle.put(factory())  # a broken factory fails the task
+
+        def ask(prompt, rid) -> tuple[str | None, str | None]:
+            if prompt is None or (isinstance(prompt, float)
+                                  and pd.isna(prompt)):
+                return None, None
+            client = None
+            try:
                 try:
-                    out = client(prompt, None if rid is None else str(rid))
-                    responses.append(None if out is None else str(out))
-                    errors.append(None)
-                except Exception as exc:  # one failed request, not the task
-                    responses.append(None)
-                    errors.append(_error_text(exc))
-            yield pd.DataFrame({"response": responses, "error": errors})
+                    client = idle.get_nowait()
+                except Empty:
+                    client = factory()
+                out = client(prompt, None if rid is None else str(rid))
+                return None if out is None else str(out), None
+            except Exception as exc:  # one failed request, not the task
+                return None, _error_text(exc)
+            finally:
+                if client is not None:
+                    idle.put(client)
+
+        with ThreadPoolExecutor(in_flight) as pool:
+            for prompts, ids in batches:
+                yield pd.DataFrame(list(pool.map(ask, prompts, ids)),
+                                   columns=["response", "error"], dtype=object)
 
     return F.pandas_udf(run, COMPLETION).asNondeterministic()
 
 
 def complete(df: DataFrame, factory: ClientFactory, prompt: str = "prompt",
              request_id: str | Column | None = None,
-             concurrency: int | None = None) -> DataFrame:
+             concurrency: int | None = None,
+             in_flight: int = IN_FLIGHT) -> DataFrame:
     """Add ``response`` and ``llm_error`` columns to ``df``.
 
     ``concurrency`` sets how many tasks send requests at once, by default as
     many as the cluster runs tasks.  The rows are always spread over them: a
-    few rows make small partitions, but each costs a whole request.
+    few rows make small partitions, but each costs a whole request.  Each task
+    keeps up to ``in_flight`` requests open.
     """
     df = df.repartition(concurrency or
                         df.sparkSession.sparkContext.defaultParallelism)
     rid = (F.lit(None).cast("string") if request_id is None
            else (F.col(request_id) if isinstance(request_id, str)
                  else request_id))
-    out = df.withColumn("_llm", completion_udf(factory)(F.col(prompt), rid))
+    out = df.withColumn("_llm", completion_udf(factory, in_flight)(
+        F.col(prompt), rid))
     return out.select("*", F.col("_llm.response").alias("response"),
                       F.col("_llm.error").alias("llm_error")).drop("_llm")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from callscope.functions.columns import (WORD_SPACE, is_finite, sample_index,
                                          speaker_channel, speaker_role,
                                          strip_ws, usable_times)
+from callscope.operators.numbering import number_rows
 
 KEY = "audio_filename"
 IDENTITY = ["audio_filename", "speaker", "text", "start", "end"]
@@ -125,20 +126,8 @@ def first_pending_calls(pending: DataFrame, max_calls: int) -> DataFrame:
         w = Window.orderBy(KEY)
         return ordered.select(F.row_number().over(w).cast("int")
                               .alias("position"), KEY)
-    return _indexed(ordered.orderBy(KEY), "position", base=1).select(
-        F.col("position").cast("int"), KEY)
-
-
-def _indexed(df: DataFrame, name: str, base: int = 0) -> DataFrame:
-    """Attach consecutive row numbers in the DataFrame's current order.
-
-    Uses the RDD's zipWithIndex, which counts partitions first and then
-    numbers each partition in parallel, instead of a global window that
-    would pull every row into one task.
-    """
-    schema = df.schema.add(name, "long", False)
-    rdd = df.rdd.zipWithIndex().map(lambda p: (*p[0], p[1] + base))
-    return df.sparkSession.createDataFrame(rdd, schema)
+    return number_rows(ordered, KEY, name="position").select(
+        (F.col("position") + 1).cast("int").alias("position"), KEY)
 
 
 PENDING_CALLS_LIMITED_SQL = """
@@ -152,13 +141,13 @@ ORDER BY audio_filename LIMIT 100
 
 def commit_groups(pending: DataFrame, calls_per_commit: int = 5
                   ) -> DataFrame:
-    """Number pending calls into commit groups of ``calls_per_commit``.
+    """Number pending calls, by name, into groups of ``calls_per_commit``.
 
     Every group but the last is full, and a call is never split.
     """
     if calls_per_commit < 1:
         raise ValueError("calls_per_commit must be at least 1")
-    idx = _indexed(pending.select(KEY, "segments"), "_i")
+    idx = number_rows(pending.select(KEY, "segments"), KEY, name="_i")
     return idx.select(
         KEY, (F.col("_i") / F.lit(calls_per_commit)).cast("int")
         .alias("commit_group"), "segments")

@@ -2,9 +2,9 @@
 
 One entry point, :func:`update_insights`, runs the table migration, the
 analysis of every pending call and the registry enrichment, in that order,
-then appends the new rows by column name.  A call counts as done once it has
-any insights row, so a second run sends no request, and a restart after a
-stop repeats no committed request.  Model replies are staged in the shared
+then appends the new rows by column name, group by group.  A call counts as done
+once it has any insights row, so a second run sends no request, and a restart
+after a stop repeats the requests of one group only.  Model replies are staged in the shared
 work folder before anything reads them twice, so each pending call costs
 exactly one request per run.
 """
@@ -12,6 +12,7 @@ exactly one request per run.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from callscope import schemas
 from callscope.functions.columns import speaker_line
 from callscope.operators import insights as ins
 from callscope.operators.llm import ClientFactory, complete
-from callscope.operators.segments import distinct_calls, pending_calls
+from callscope.operators.segments import (commit_groups, distinct_calls,
+                                          pending_calls)
 from callscope.operators.transcripts import (billing_prompt,
                                              build_prompts,
                                              build_transcripts)
@@ -29,6 +31,8 @@ from callscope.sources.tables import is_path
 
 KEY = "audio_filename"
 FILE = "file_name"
+# Calls whose insights are committed together.
+CALLS_PER_COMMIT = 10_000
 OUTPUT_COLUMNS = ["file_name", "overall_sentiment", "provider_sentiment",
                   "patient_sentiment", "call_topic", "issue_resolved",
                   "billing_mentioned", "raw_llm_response", "call_date",
@@ -120,30 +124,43 @@ def insight_rows(replied: DataFrame, metadata: DataFrame,
 def update_insights(spark: SparkSession, segments: DataFrame,
                     metadata: DataFrame, target: str, factory: ClientFactory,
                     parse_mode: str = "json", full_refresh: bool = False,
-                    max_calls: int = 0, concurrency: int | None = None
-                    ) -> InsightRun:
+                    max_calls: int = 0, concurrency: int | None = None,
+                    calls_per_commit: int = CALLS_PER_COMMIT) -> InsightRun:
     """Migrate, analyse every pending call, enrich, and commit.
 
     ``full_refresh`` treats every call as pending and replaces the table's
     contents; otherwise new rows are appended by column name.  ``max_calls``
-    (0: no limit) takes the first pending calls by file name.
+    (0: no limit) takes the first pending calls by file name.  Without
+    ``full_refresh``, ``calls_per_commit`` calls are analysed and committed at a
+    time.
     """
     migrate(spark, target)
+
+    def analyse(calls: DataFrame) -> InsightRun:
+        run = analyse_calls(segments, calls, metadata, factory, parse_mode,
+                            concurrency)
+        return InsightRun(sinks.stage(run.rows, "insights-new"), run.rejects)
+
     if full_refresh:
         calls = distinct_calls(segments)
-    else:
-        done = read_insights(spark, target)
-        calls = pending_calls(segments, done, FILE).select(KEY)
+        if max_calls:
+            calls = calls.orderBy(KEY).limit(max_calls)
+        run = analyse(calls)
+        sinks.overwrite(run.rows, target, schemas.INSIGHTS)
+        return run
+    pending = pending_calls(segments, read_insights(spark, target), FILE)
     if max_calls:
-        calls = calls.orderBy(KEY).limit(max_calls)
-    run = analyse_calls(segments, calls, metadata, factory, parse_mode,
-                        concurrency)
-    rows = sinks.stage(run.rows, "insights-new")
-    if full_refresh:
-        sinks.overwrite(rows, target, schemas.INSIGHTS)
-    else:
-        sinks.append(rows, target, schemas.INSIGHTS)
-    return InsightRun(rows, run.rejects)
+        pending = pending.orderBy(KEY).limit(max_calls)
+    groups = sinks.stage(commit_groups(pending, calls_per_commit),
+                         "insight-groups")
+    last = groups.agg(F.max("commit_group")).first()[0]
+    runs = []
+    for group in range(1 if last is None else last + 1):
+        run = analyse(groups.where(F.col("commit_group") == group))
+        sinks.append(run.rows, target, schemas.INSIGHTS)
+        runs.append(run)
+    return InsightRun(reduce(DataFrame.unionByName, [r.rows for r in runs]),
+                      reduce(DataFrame.unionByName, [r.rejects for r in runs]))
 
 
 def billing_segments(segments: DataFrame, factory: ClientFactory,

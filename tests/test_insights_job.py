@@ -7,10 +7,15 @@ from __future__ import annotations
 
 import json
 import os
+import threading
+import time
 from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
+from callscope.operators.llm import complete
+from callscope.plans import insight_retry
 from callscope.plans import insights_job as job
 from callscope.sources import sinks
 from callscope.streaming.calls import InsightsOnClose
@@ -78,6 +83,105 @@ def test_update_appends_each_call_once(spark, tmp_path):
     assert job.read_insights(spark, target).count() == 3
 
 
+class StoppingModel(EchoModel):
+    """Notes each request in a folder; the endpoint kills the job at bx.wav
+    while the folder's file ``stop`` exists."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self, prompt, request_id=None):
+        with open(os.path.join(self.folder, "log"), "a") as log:
+            log.write(request_id + "\n")
+        if request_id == "bx.wav" and os.path.exists(
+                os.path.join(self.folder, "stop")):
+            raise SystemExit("stopped")
+        return super().__call__(prompt, request_id)
+
+
+def test_stopped_run_repeats_one_group(spark, tmp_path):
+    seg, meta = _tables(spark)
+    target = str(tmp_path / "insights")
+    (tmp_path / "stop").touch()
+    model = partial(StoppingModel, str(tmp_path))
+    run = partial(job.update_insights, spark, seg, meta, target, model,
+                  calls_per_commit=1)
+    with pytest.raises(Exception):
+        run()
+    assert [r.file_name for r in spark.read.parquet(target).collect()] == [
+        "a.wav"]
+    os.remove(tmp_path / "stop")
+    assert run().rows.count() == 2
+    asked = (tmp_path / "log").read_text().split()
+    assert asked.count("a.wav") == asked.count("c.wav") == 1
+    assert spark.read.parquet(target).count() == 3
+
+
+class SlowModel:
+    """Answers with the number of requests that were open at once."""
+
+    def __init__(self, shared):
+        self.shared = shared
+
+    def __call__(self, prompt, request_id=None):
+        with self.shared["lock"]:
+            self.shared["open"] += 1
+            self.shared["most"] = max(self.shared["most"], self.shared["open"])
+        time.sleep(0.2)
+        with self.shared["lock"]:
+            self.shared["open"] -= 1
+        return f"{request_id} {self.shared['most']}"
+
+
+def slow_models():
+    shared = {"lock": threading.Lock(), "open": 0, "most": 0}
+    return lambda: SlowModel(shared)
+
+
+def test_requests_in_flight(spark):
+    rows = spark.createDataFrame([(str(i), "hi") for i in range(12)]
+                                 + [("none", None)], "id string, prompt string")
+
+    class Factory:
+        def __call__(self):
+            self.make = getattr(self, "make", None) or slow_models()
+            return self.make()
+
+    found = complete(rows, Factory(), "prompt", "id", concurrency=1,
+                     in_flight=4).collect()
+    assert {r.id: r.response and r.response.split()[0] for r in found} == {
+        **{str(i): str(i) for i in range(12)}, "none": None}
+    assert max(int(r.response.split()[1]) for r in found if r.response) == 4
+
+
+def test_failed_calls_are_asked_again(spark, tmp_path):
+    seg, meta = _tables(spark)
+    target = str(tmp_path / "insights")
+    good = '{"call_topic": "refill"}'
+    old = [("a.wav", "no object"), ("a.wav", None), ("bx.wav", "prose"),
+           ("bx.wav", good), ("c.wav", "{}"), ("gone.wav", None)]
+    spark.createDataFrame(old, "file_name string, raw_llm_response string"
+                          ).write.parquet(target)
+    asked = []
+
+    def ask(transcripts):
+        names = [r.audio_filename for r in transcripts.collect()]
+        asked.extend(names)
+        return spark.createDataFrame(
+            [(n, good if n == "a.wav" else "sorry") for n in names],
+            "audio_filename string, response string")
+
+    run = insight_retry.retry_failed(spark, seg, meta, target, ask, 1)
+    assert {r.file_name: (r.outcome, r.call_topic) for r in
+            run.rows.collect()} == {
+        "a.wav": ("repaired", "refill"), "c.wav": ("unparsed", None),
+        "gone.wav": ("no_reply", None)}
+    assert sorted(asked) == ["a.wav", "c.wav"]
+    assert sorted((r.file_name, r.raw_llm_response or "") for r in
+                  spark.read.parquet(target).collect()) == sorted(
+        [("a.wav", good)] + [(n, t or "") for n, t in old[2:]])
+
+
 def test_full_refresh_keeps_one_row_per_call(spark, tmp_path):
     seg, meta = _tables(spark)
     target = str(tmp_path / "insights_full")
