@@ -307,6 +307,11 @@ def topic_counts(spark, folder):
     return ins.topic_counts(_insights(spark, folder))
 
 
+def topic_evidence(spark, folder):
+    return rp.topic_evidence(_insights(spark, folder),
+                             _segments(spark, folder))
+
+
 def topic_trend_weekly(spark, folder):
     return ins.topic_trend_weekly(_insights(spark, folder))
 

@@ -222,13 +222,13 @@ def insight_conflicts(insights: DataFrame) -> DataFrame:
     return agg.where((F.col("rows") > 1) & any_conflict)
 
 
-def _sql_norm(c: str) -> str:
+def norm_value_sql(c: str) -> str:
     return f"lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
 
 
 INSIGHT_CONFLICTS_SQL = f"""
-WITH n AS (SELECT file_name, {_sql_norm('overall_sentiment')} AS o, {_sql_norm('patient_sentiment')} AS p,
-  {_sql_norm('call_topic')} AS t, {_sql_norm('issue_resolved')} AS r FROM call_insights),
+WITH n AS (SELECT file_name, {norm_value_sql('overall_sentiment')} AS o, {norm_value_sql('patient_sentiment')} AS p,
+  {norm_value_sql('call_topic')} AS t, {norm_value_sql('issue_resolved')} AS r FROM call_insights),
 a AS (SELECT file_name, count(*) AS rows, count(DISTINCT o) AS overall_values,
   count(DISTINCT p) AS patient_values, count(DISTINCT t) AS topic_values,
   count(DISTINCT r) AS resolved_values,
@@ -288,10 +288,10 @@ WITH s AS (
   UNION ALL SELECT 'provider_sentiment', provider_sentiment FROM call_insights
   UNION ALL SELECT 'patient_sentiment', patient_sentiment FROM call_insights
   UNION ALL SELECT 'issue_resolved', issue_resolved FROM call_insights)
-SELECT field, value, count(*) AS rows, {_sql_norm('value')} AS normalized,
+SELECT field, value, count(*) AS rows, {norm_value_sql('value')} AS normalized,
   CASE WHEN value IS NULL THEN NULL
-       WHEN field = 'issue_resolved' THEN {_sql_norm('value')} IN ('yes', 'no')
-       ELSE {_sql_norm('value')} IN ('positive', 'neutral', 'negative') END AS expected
+       WHEN field = 'issue_resolved' THEN {norm_value_sql('value')} IN ('yes', 'no')
+       ELSE {norm_value_sql('value')} IN ('positive', 'neutral', 'negative') END AS expected
 FROM s GROUP BY field, value
 """
 
@@ -317,7 +317,7 @@ def topic_counts(insights: DataFrame) -> DataFrame:
 
 
 TOPIC_COUNTS_SQL = f"""
-WITH p AS (SELECT DISTINCT file_name, {_sql_norm('call_topic')} AS topic FROM call_insights),
+WITH p AS (SELECT DISTINCT file_name, {norm_value_sql('call_topic')} AS topic FROM call_insights),
 q AS (SELECT * FROM p WHERE topic IS NOT NULL AND topic <> '')
 SELECT topic, count(*) AS calls,
   count(*) / (SELECT count(DISTINCT file_name) FROM call_insights) AS share
@@ -338,10 +338,10 @@ def topic_trend_weekly(insights: DataFrame) -> DataFrame:
 
 
 TOPIC_TREND_WEEKLY_SQL = f"""
-SELECT CAST(date_trunc('week', call_date) AS DATE) AS week, {_sql_norm('call_topic')} AS topic,
+SELECT CAST(date_trunc('week', call_date) AS DATE) AS week, {norm_value_sql('call_topic')} AS topic,
   count(DISTINCT file_name) AS calls
 FROM call_insights
-WHERE call_date IS NOT NULL AND {_sql_norm('call_topic')} IS NOT NULL AND {_sql_norm('call_topic')} <> ''
+WHERE call_date IS NOT NULL AND {norm_value_sql('call_topic')} IS NOT NULL AND {norm_value_sql('call_topic')} <> ''
 GROUP BY ALL
 """
 

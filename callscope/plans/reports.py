@@ -7,13 +7,14 @@ partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.columns import (file_name_of, is_distress, is_finite,
                                          norm_value, speaker_role)
 from callscope.operators.emotions import emotion_set, scored
-from callscope.operators.insights import call_topics, registry_providers
+from callscope.operators.insights import (call_topics, norm_value_sql,
+                                          registry_providers)
 from callscope.operators.segments import pending_calls
 
 KEY = "audio_filename"
@@ -437,3 +438,48 @@ SELECT p.audio_filename, b.path,
   p.segments
 FROM p LEFT JOIN b ON b.name = p.audio_filename
 """
+
+
+def _spoken_words(text: str) -> Column:
+    """The lower-case words of a text, each between spaces.  Words are runs of
+    letters and digits."""
+    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{Nd}]+", " ")
+    return F.concat(F.lit(" "), F.trim(words), F.lit(" "))
+
+
+def topic_evidence(insights: DataFrame, segments: DataFrame) -> DataFrame:
+    """How often, by whom and when the words of each reported topic were spoken
+    in its call.
+
+    A segment mentions a topic if it holds the topic's words in order, with
+    nothing but punctuation and white space between them.  Repeated segments
+    count once.
+    """
+    topics = call_topics(insights).withColumn(
+        "_topic", _spoken_words("topic")).where(F.trim("_topic") != "")
+    said = segments.where(F.col("text").isNotNull()).select(
+        F.col("audio_filename").alias("_call"), "speaker", "text", "start",
+        "end").distinct().withColumn("_said", _spoken_words("text"))
+    found = topics.join(said, (F.col("file_name") == F.col("_call"))
+                        & F.contains("_said", "_topic"), "left")
+    is_patient = F.trim(F.upper("speaker")) == "RIGHT"
+    return found.groupBy("file_name", "topic").agg(
+        F.count("_said").alias("mentions"),
+        F.count_if(is_patient).alias("patient_mentions"),
+        F.min(F.when(is_finite("start"), F.col("start"))).alias("first_start"))
+
+
+_SPOKEN_WORDS_SQL = ("' ' || trim(regexp_replace(lower({}), "
+                     "'[^\\p{{L}}\\p{{Nd}}]+', ' ', 'g')) || ' '")
+
+TOPIC_EVIDENCE_SQL = f"""
+WITH p AS (SELECT DISTINCT file_name, {norm_value_sql('call_topic')} AS topic FROM call_insights),
+t AS (SELECT *, {_SPOKEN_WORDS_SQL.format('topic')} AS words FROM p WHERE topic <> ''),
+s AS (SELECT *, {_SPOKEN_WORDS_SQL.format('text')} AS said
+      FROM (SELECT DISTINCT audio_filename, speaker, text, start, "end" FROM call_segments))
+SELECT t.file_name, t.topic, count(said) AS mentions,
+  count(*) FILTER (WHERE trim(upper(speaker), ' ') = 'RIGHT') AS patient_mentions,
+  min(start) FILTER (WHERE isfinite(start)) AS first_start
+FROM t LEFT JOIN s ON s.audio_filename = t.file_name AND contains(said, words)
+WHERE trim(words) <> '' GROUP BY t.file_name, t.topic
+"""
