@@ -26,16 +26,39 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         .cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _file_system(spark: SparkSession, target: str):
+    """Hadoop's Path class, and the file system of ``target``."""
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return Path, Path(target).getFileSystem(
+        spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def table_exists(spark: SparkSession, target: str) -> bool:
+    """Whether there is such a table.  A folder that a stopped :func:`swap` left
+    without its name gets it back first."""
     if is_path(target):
-        jvm = spark.sparkContext._jvm
-        jsc = spark.sparkContext._jsc
-        path = jvm.org.apache.hadoop.fs.Path(target)
-        fs = path.getFileSystem(jsc.hadoopConfiguration())
-        return bool(fs.exists(path))
+        Path, fs = _file_system(spark, target)
+        return bool(fs.exists(Path(target))) or _finish_swap(spark, target)
     return spark.catalog.tableExists(target)
 
 
+def _finish_swap(spark: SparkSession, target: str) -> bool:
+    """Take the second step of a swap that stopped after the first one: the old
+    contents are set aside and the new ones complete."""
+    Path, fs = _file_system(spark, target)
+    path = Path(target)
+    parent = path.getParent()
+    if parent is None or not fs.exists(parent):
+        return False
+    names = {s.getPath().getName() for s in fs.listStatus(parent)}
+    new, old = f"{path.getName()}-new-", f"{path.getName()}-old-"
+    for name in sorted(names):
+        tag = name.removeprefix(new)
+        if tag != name and old + tag in names:
+            return bool(fs.rename(Path(parent, name), path))
+    return False
+
+
 def read_target(spark: SparkSession, target: str,
                 schema: T.StructType) -> DataFrame:
     """Current contents of a result table; a missing table reads empty."""
@@ -81,10 +104,12 @@ def overwrite(df: DataFrame, target: str, schema: T.StructType) -> None:
 
 
 def swap(df: DataFrame, target: str, schema: T.StructType) -> str | None:
-    """Replace a table's contents without a moment in which they are gone.
+    """Replace a table's contents so that a stop at any time loses none.
 
     For a Parquet folder, the new contents are written beside it and the two
     folders change names.  The old one is kept, and its new name returned.
+    After a stop between the two changes, the next use of the table makes the
+    second one.
     """
     if not is_path(target) or not table_exists(df.sparkSession, target):
         overwrite(df, target, schema)
@@ -94,13 +119,12 @@ def swap(df: DataFrame, target: str, schema: T.StructType) -> str | None:
     new, old = (f"{target.rstrip('/')}-{name}-{tag}" for name in
                 ("new", "old"))
     conform(df, schema).write.parquet(new)
-    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs = Path(target).getFileSystem(
-        spark.sparkContext._jsc.hadoopConfiguration())
+    Path, fs = _file_system(spark, target)
     if not fs.rename(Path(target), Path(old)):
         raise OSError(f"can't move {target} to {old}")
     if not fs.rename(Path(new), Path(target)):
-        fs.rename(Path(old), Path(target))
+        if not fs.exists(Path(target)):
+            fs.rename(Path(old), Path(target))
         raise OSError(f"can't move {new} to {target}")
     spark.catalog.refreshByPath(target)
     return old
@@ -151,10 +175,7 @@ def append_groups(df: DataFrame, group_col: str, target: str,
     out = conform(df, T.StructType(schema.fields + [df.schema[group_col]]))
     (out.repartition(F.col(group_col)).write.partitionBy(group_col)
      .parquet(staging))
-    jvm = spark.sparkContext._jvm
-    Path = jvm.org.apache.hadoop.fs.Path
-    fs = Path(target).getFileSystem(
-        spark.sparkContext._jsc.hadoopConfiguration())
+    Path, fs = _file_system(spark, target)
     if not fs.exists(Path(target)):
         spark.createDataFrame([], schema).write.parquet(target)
     for g in groups:
