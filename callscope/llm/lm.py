@@ -1,43 +1,46 @@
 """Scoring texts with a backoff language model over words.
 
-The model is a weighted automaton.  Each word seen twice or more is a state
-with arcs for the words that followed it twice or more; any other word is read
-by taking the state's failure arc, which costs its backoff weight, to the root,
-which reads every word at its smoothed unigram probability.
-
-Words are known by a 64-bit hash.  Both states and arcs grow with the corpus, so
-only those that make up at least a fixed share of all training tokens go to
-every task: there are at most 1 / share of them, however large the corpus is.
-The weights of all others stay in tables and are joined to the texts that use
-them, which gives the same scores.
+The model is a weighted automaton.  Every run of up to ``order - 1`` words in
+the training texts is a state.  A state has an arc for each word that followed
+it, and a failure arc to the state without the run's first word; the last state
+knows no word before and reads any word.  A text is read from left to right.
+
+A state seen n times is trusted with n / (n + PRIOR), and its failure arc
+weighs the rest, PRIOR / (n + PRIOR).  An arc adds its own share to what the
+way over the failure arc gives, so each state's probabilities sum to one.
+
+All weights follow from the counts of runs, so only counts are moved.  Each
+batch of texts sends its distinct runs to ranges of their hashes, where the
+counts of all batches are added up, and gets the sums back: that part of the
+automaton which its texts can reach.  No task holds the whole model, whose size
+grows with the corpus.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm.rows import map_texts, read_documents
-from callscope.llm.words import FOLDED, mix, split_words
-from callscope.sources.sinks import stage
+from callscope.llm.rows import read_documents, stage_lean
+from callscope.llm.words import FOLDED, mix, slices, split_words
 
-# Least share of the tokens for a word or an arc held by every task.
-MIN_SHARE = 1 / (1 << 22)
-# A pair seen less often than this is no arc.
-MIN_PAIR = 2
-# Added to every count; taken off every arc's count.
+# Words in the longest runs that are counted.
+ORDER = 3
+# Added to every word's count.
 ADDED = 0.1
-DISCOUNT = 0.5
-COUNT_CHARS = 16_000_000
-#: Stands for the end of a text, and for the start as a state.
+# How often a state must be seen to be trusted by half.
+PRIOR = 4.0
+# Characters of text in a batch, and for each range of hashes.
+TEXT_CHARS = 8_000_000
+#: Stands for the end of a text, and for what comes before its start.
 END = np.uint64(1)
-# Set in the ids of words and arcs that tasks don't hold.
-RARE = -(1 << 63)
+_ONE = np.uint64(1)
+_KEY_BITS = 63
 
 
 def token_codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -48,252 +51,184 @@ def token_codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         words.first + np.arange(len(words.first))
 
 
-class Automaton(NamedTuple):
-    """What every task holds.  A held word's id is its place in ``words``
-    (sorted hashes); any other word's id is its hash, made negative."""
-
-    words: np.ndarray
-    seen: np.ndarray      # count of each word
-    root: np.ndarray      # log10 probability of each word at the root
-    backoff: np.ndarray   # log10 weight of each state's failure arc
-    arcs: np.ndarray      # state * number of words + word, sorted
-    weights: np.ndarray   # log10 probability of each arc
-
-    def ids(self, codes: np.ndarray) -> np.ndarray:
-        at = _find(self.words, codes)
-        return np.where(at < 0, codes.view(np.int64) | RARE, at)
-
-    def before(self, word: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """The state that each word is read from."""
-        before = np.empty_like(word)
-        before[1:] = word[:-1]
-        before[first[:-1]] = self.ids(np.array([END]))[0]
-        return before
-
-    def arc_ids(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """As in ``arcs`` between held words, else a negative hash."""
-        mixed = mix(mix(before.view(np.uint64)) + word.view(np.uint64))
-        return np.where((before | word) < 0, mixed.view(np.int64) | RARE,
-                        before * len(self.words) + word)
-
-    def read(self, word: np.ndarray, first: np.ndarray
-             ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Log10 probability of each text from left to right, the id of each
-        word's arc, and whether that arc isn't held here.
-
-        A word's state doesn't depend on the state before it, so all steps of
-        all texts are taken at once.  What words and arcs that aren't held
-        here weigh is left out, and added by the caller.
-        """
-        before = self.before(word, first)
-        pair = self.arc_ids(before, word)
-        arc = _find(self.arcs, pair)
-        step = _held(self.backoff, before) + _held(self.root, word)
-        step = np.where(arc < 0, step, _held(self.weights, arc))
-        return np.add.reduceat(step, first[:-1]), pair, arc < 0
-
-
-def _held(values: np.ndarray, at: np.ndarray, other=0.0) -> np.ndarray:
-    """``values[at]``, and ``other`` where ``at`` is negative."""
-    if not len(values):
-        return np.broadcast_to(other, len(at))
-    return np.where(at < 0, other, values[np.maximum(at, 0)])
-
-
-def _weigh(n, seen, backoff, root) -> tuple[np.ndarray, np.ndarray]:
-    """Log10 probability of arcs seen ``n`` times, and of the way over the
-    root that each of them replaces."""
-    around = backoff + root
-    return np.log10((n - DISCOUNT) / seen + 10 ** around), around
-
-
-def _find(sorted_values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    if not len(sorted_values):
-        return np.full(len(wanted), -1)
-    at = np.searchsorted(sorted_values, wanted).clip(
-        max=len(sorted_values) - 1)
-    return np.where(sorted_values[at] == wanted, at, -1)
-
-
-class Model(NamedTuple):
-    counts: DataFrame     # (word, n) for every training word
-    rare: DataFrame       # (word id, n, backoff) for words not held by tasks
-    gains: DataFrame      # (arc id, gain) for every arc the automaton lacks
-    tokens: int
-    distinct: int
-    automaton: Automaton
-
-    def log_unigram(self, count):
-        """log10 of the smoothed probability of a word with this count."""
-        return _log_unigram(count, self.tokens, self.distinct)
-
-
-def _log_unigram(count, tokens: int, distinct: int):
-    total = np.log10(tokens + ADDED * (distinct + 1))
-    if isinstance(count, np.ndarray):
-        return np.log10(count + ADDED) - total
-    return F.log10(count + F.lit(ADDED)) - F.lit(float(total))
-
-
-def _sums(counted: DataFrame, *keys: str) -> DataFrame:
-    return counted.groupBy(*keys).agg(F.sum("n").alias("n"))
-
-
-def train(docs: DataFrame, min_share: float = MIN_SHARE) -> Model:
-    """Count the words and word pairs of all ``docs`` and build the model.
-    ``min_share`` decides what every task holds, not what is in the model."""
-    texts = docs.select("text")
-
-    def words(batch):
-        found, n = np.unique(token_codes(batch)[0], return_counts=True)
-        return found.view(np.int64), n
-
-    counts = stage(_sums(map_texts(texts, "word long, n long", words,
-                                   COUNT_CHARS), "word"), "word-counts")
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)),
-                                  F.count("n")).first()
-    least = max(2, tokens * min_share)
-    is_held = (F.col("n") >= least) | (F.col("word") == int(END))
-    frequent = counts.where(is_held).toPandas()
-    codes = frequent.word.to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(codes)
-    codes, n = codes[order], frequent.n.to_numpy(np.int64)[order]
-    root = _log_unigram(n.astype(float), tokens, distinct)
-    none = np.zeros(0, np.int64)
-    states = Automaton(codes, n, root, np.zeros(len(codes)), none, none)
-    shared = docs.sparkSession.sparkContext.broadcast(states)
-
-    def pairs(batch):
-        codes, first = token_codes(batch)
-        word = shared.value.ids(codes)
-        before = shared.value.before(word, first)
-        _, at, n = np.unique(shared.value.arc_ids(before, word),
-                             return_index=True, return_counts=True)
-        return before[at], word[at], n
-
-    arcs = stage(_sums(map_texts(
-        texts, "before long, word long, n long", pairs, COUNT_CHARS),
-        "before", "word").where(F.col("n") >= MIN_PAIR), "pair-counts")
-    # What a state's arcs leave over is the weight of its failure arc.
-    taken = arcs.groupBy("before").agg(
-        F.sum(F.col("n") - DISCOUNT).alias("taken"))
-    held = taken.where(F.col("before") >= 0).toPandas()
-    at = held.before.to_numpy(np.int64)
-    left = np.ones(len(codes))
-    left[at] -= held.taken.to_numpy(float) / n[at]
-    states = states._replace(backoff=np.log10(left))
-    rare = stage(counts.where(~is_held).select(
-        F.col("word").bitwiseOR(F.lit(RARE)).alias("word"), "n").join(
-        taken.where(F.col("before") < 0).withColumnRenamed("before", "word"),
-        "word", "left").select("word", "n", F.log10(
-            1 - F.coalesce("taken", F.lit(0.0)) / F.col("n")).alias(
-                "backoff")), "rare-words")
-    # An arc is as rare as its rarer word, so these join held words only.
-    held = arcs.where(F.col("n") >= least).toPandas().sort_values(
-        ["before", "word"])
-    before, word = (held[c].to_numpy(np.int64) for c in ("before", "word"))
-    automaton = states._replace(
-        arcs=states.arc_ids(before, word),
-        weights=_weigh(held.n.to_numpy(np.int64), n[before],
-                       states.backoff[before], root[word])[0])
-    model = Model(counts, rare, arcs, tokens, distinct, automaton)
-    return model._replace(gains=_gains(arcs.where(F.col("n") < least), rare,
-                                       states, model.log_unigram))
-
-
-def _gains(arcs: DataFrame, rare: DataFrame, states: Automaton,
-           log_unigram) -> DataFrame:
-    """(arc, gain): how much likelier (log10) each arc is than the way over
-    the root."""
-    shared = arcs.sparkSession.sparkContext.broadcast(states)
-    is_held = (F.col("before") >= 0) & (F.col("word") >= 0)
-    # Only arcs of rare words need the tables.
-    joined = arcs.where(~is_held).join(rare.select(
-        F.col("word").alias("before"), F.col("n").alias("seen"), "backoff"),
-        "before", "left").join(rare.select(
-            "word", log_unigram(F.col("n")).alias("root")), "word", "left")
-    columns = ["before", "word", "n", "seen", "backoff", "root"]
-
-    def weigh(batches):
-        states = shared.value
-        for batch in batches:
-            before, word, n, seen, backoff, root = (
-                c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            direct, around = _weigh(
-                n, _held(states.seen, before, seen),
-                _held(states.backoff, before, backoff),
-                _held(states.root, word, root))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(states.arc_ids(before, word)),
-                 pa.array(direct - around)], ["arc", "gain"])
-
-    return arcs.where(is_held).unionByName(
-        joined, allowMissingColumns=True).select(
-        *[F.col(c).cast("double") if c in columns[3:] else c
-          for c in columns]).mapInArrow(weigh, "arc long, gain double")
-
-
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` (doc_id, text) with n_tokens, n_known (tokens seen in
-    training), base_score (all words at the root) and score.
-
-    NULL, empty and blank texts consist of their end alone.  Rows with equal
-    or NULL doc_id are scored apart.
+def runs(codes: np.ndarray, first: np.ndarray, order: int) -> np.ndarray:
+    """63-bit hashes of the runs of 1 to ``order`` tokens (rows) that end at
+    each token (columns).  Hashes of single tokens are odd, all others even."""
+    found = np.empty((order, len(codes)), np.uint64)
+    found[0] = codes >> _ONE | _ONE
+    start = END
+    for k in range(1, order):
+        before = np.empty_like(codes)
+        before[1:] = found[k - 1, :-1]
+        before[first[:-1]] = start
+        found[k] = mix(mix(before) + codes) >> np.uint64(2) << _ONE
+        start = mix(start + END)
+    return found
+
+
+def log_chances(counts: np.ndarray, first: np.ndarray, tokens: int,
+                distinct: int) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 probability of each token without and with the words before it,
+    from the training counts of its runs (as in :func:`runs`)."""
+    chance = (counts[0] + ADDED) / (tokens + ADDED * (distinct + 1))
+    base = np.log10(chance)
+    texts = counts[0, -1] if counts.size else 0  # each text has one end
+    for k in range(1, len(counts)):
+        seen = np.empty(counts.shape[1])
+        seen[1:] = counts[k - 1, :-1]
+        seen[first[:-1]] = texts
+        chance = (counts[k] + PRIOR * chance) / (seen + PRIOR)
+    return base, np.log10(chance)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Bytes of equal weight side by side: the high ones are mostly zero, which
+    compresses well when Spark moves them."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(
+        8, -1).T).view("<u8").ravel()
+
+
+def _numbered(batches: Iterator[pa.RecordBatch]
+              ) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Batches of bounded text (last column), each with a number of its own
+    that is the same whenever the table is read."""
+    number = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for part in slices(batch.columns[-1].to_pylist(), TEXT_CHARS):
+            yield number, batch.slice(part.start, part.stop - part.start)
+            number += 1
+
+
+def _count(texts: DataFrame, order: int, ranges: int) -> DataFrame:
+    """(batch, range, counts, check, tokens, distinct): how often each distinct
+    run of a batch stands in the training texts, in the order of their hashes.
+
+    ``tokens`` and ``distinct`` are the range's own, in one of its rows.
+    """
+    step = (1 << _KEY_BITS) // ranges + 1
+    starts = np.arange(ranges + 1, dtype=object) * step
+    starts = np.minimum(starts, (1 << _KEY_BITS) - 1).astype(np.uint64)
+
+    def send(batches):
+        for number, batch in _numbered(batches):
+            trained, text = (c.to_pylist() for c in batch.columns)
+            codes, first = token_codes(text)
+            other = np.repeat(~np.array(trained, bool), np.diff(first))
+            # The lowest bit tells runs that don't count.
+            keys = np.sort((runs(codes, first, order) << _ONE
+                            | other.astype(np.uint64)).ravel())
+            new = np.flatnonzero(np.append(
+                True, keys[1:] >> _ONE != keys[:-1] >> _ONE))
+            n = np.diff(np.append(new, len(keys))) - np.add.reduceat(
+                keys & _ONE, new).astype(np.int64)
+            keys = keys[new] >> _ONE
+            cuts = np.searchsorted(keys, starts)
+            cuts[-1] = len(keys)
+            used = np.flatnonzero(np.diff(cuts))
+            for at in range(0, len(used), 64):
+                some = used[at:at + 64]
+                yield pa.RecordBatch.from_pydict({
+                    "range": pa.array(some, pa.int32()),
+                    "batch": pa.array([number] * len(some), pa.int64()),
+                    "keys": [_pack(np.diff(keys[cuts[r]:cuts[r + 1]],
+                                           prepend=starts[r])) for r in some],
+                    "n": [_pack(n[cuts[r]:cuts[r + 1]]) for r in some]})
+
+    def add(table: pa.Table) -> pa.Table:
+        of = int(table["range"][0].as_py())
+        keys = [np.cumsum(_unpack(k)) + starts[of]
+                for k in table["keys"].to_pylist()]
+        cuts = np.cumsum([len(k) for k in keys])[:-1]
+        found, at = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(at, np.concatenate(
+            [_unpack(n) for n in table["n"].to_pylist()])).astype(np.int64)
+        words = total[(found & _ONE).astype(bool)]
+        rest = [0] * (len(keys) - 1)
+        return pa.table({
+            "batch": table["batch"], "range": table["range"],
+            "counts": pa.array(map(_pack, np.split(total[at], cuts)),
+                               pa.binary()),
+            "check": pa.array([int(k.sum().view(np.int64)) for k in keys]),
+            "tokens": pa.array([int(words.sum()), *rest], pa.int64()),
+            "distinct": pa.array([int((words > 0).sum()), *rest],
+                                 pa.int64())})
+
+    sent = texts.select("trained", "text").mapInArrow(
+        send, "range int, batch long, keys binary, n binary")
+    return sent.groupBy("range").applyInArrow(
+        add, "batch long, range int, counts binary, check long, tokens long, "
+        "distinct long")
+
+
+def score(docs: DataFrame, trained: Column | bool = True,
+          order: int = ORDER) -> DataFrame:
+    """Learn from the rows of ``docs`` (doc_id, text) where ``trained`` is true
+    and score all of them.
+
+    Returns doc_id, trained, n_tokens, n_known (tokens seen in training),
+    train_tokens, base_score (log10 probability of the words alone) and score
+    (with up to ``order - 1`` words before each).
+
+    NULL, empty and blank texts consist of their end alone.  Rows with equal or
+    NULL doc_id are scored apart.  Where ``trained`` is NULL, a row is scored
+    only.  ``docs`` is read twice and must give its rows in the same order, as
+    stored tables do; otherwise the job fails.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.automaton)
-
-    def read(ids, texts):
-        automaton = shared.value
-        codes, first = token_codes(texts)
-        word = automaton.ids(codes)
-        common = word >= 0
-        root = _held(automaton.root, word)
-        score, arc, missing = automaton.read(word, first)
-
-        def by_text(values, chosen):
-            return np.split(values[chosen], np.searchsorted(
-                np.flatnonzero(chosen), first[1:-1]))
-
-        start = (TaskContext.get().partitionId() << 36) + read.rows
-        read.rows += len(texts)
-        return (np.arange(start, start + len(texts)), ids, np.diff(first),
-                np.add.reduceat(common.astype(np.int64), first[:-1]),
-                np.add.reduceat(root, first[:-1]), score,
-                by_text(word, ~common), by_text(arc, missing))
-
-    read.rows = 0
+    trained = trained if isinstance(trained, Column) else F.lit(trained)
+    texts = docs.select("doc_id", F.coalesce(trained, F.lit(False)).alias(
+        "trained"), F.col("text").cast("string"))
+    chars = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counts = stage_lean(_count(texts, order, chars // TEXT_CHARS + 1),
+                        "run-counts")
+    tokens, distinct = (n or 0 for n in counts.agg(
+        F.sum("tokens"), F.sum("distinct")).first())
     kind = docs.schema["doc_id"].dataType.simpleString()
-    known = stage(map_texts(
-        docs.select("doc_id", "text"),
-        f"row long, doc_id {kind}, n_tokens long, n_common long, root double, "
-        "path double, words array<long>, arcs array<long>", read), "scores")
-    words = known.select("row", F.explode("words").alias("word")).join(
-        model.rare, "word", "left").select(
-        "row", F.coalesce("n", F.lit(0)).alias("n"),
-        F.coalesce("backoff", F.lit(0.0)).alias("gain"))
-    arcs = known.select("row", F.explode("arcs").alias("arc")).join(
-        model.gains, "arc").select("row", F.lit(None).cast("long").alias("n"),
-                                   "gain")
-    rare = words.unionByName(arcs).groupBy("row").agg(
-        F.count_if(F.col("n") > 0).alias("rare_known"),
-        F.sum(model.log_unigram(F.col("n"))).alias("added"),
-        F.sum("gain").alias("gain"))
-    added = F.coalesce("added", F.lit(0.0))
-    return known.drop("words", "arcs").join(rare, "row", "left").select(
-        "doc_id", "n_tokens",
-        (F.col("n_common") + F.coalesce("rare_known", F.lit(0)))
-        .alias("n_known"),
-        (F.col("root") + added).alias("base_score"),
-        (F.col("path") + added + F.coalesce("gain", F.lit(0.0)))
-        .alias("score"))
+
+    def number(batches):
+        for at, batch in _numbered(batches):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([at] * batch.num_rows, pa.int64()), *batch.columns],
+                ["batch", *batch.schema.names])
+
+    def read(batch: pa.Table, sums: pa.Table) -> pa.Table:
+        codes, first = token_codes(batch["text"].to_pylist())
+        keys, at = np.unique(runs(codes, first, order), return_inverse=True)
+        sums = sums.sort_by("range")
+        n = np.concatenate([np.zeros(0, np.uint64), *map(
+            _unpack, sums["counts"].to_pylist())]).astype(float)
+        check = sums["check"].to_numpy().astype(np.int64).sum()
+        if len(n) != len(keys) or check != keys.sum().view(np.int64):
+            raise ValueError("the texts changed between two reads; store them "
+                             "in a table first")
+        n = n[at].reshape(order, -1)
+        starts = first[:-1]
+        base, full = log_chances(n, first, tokens, distinct)
+        return pa.table({
+            "doc_id": batch["doc_id"], "trained": batch["trained"],
+            "n_tokens": np.diff(first),
+            "n_known": np.add.reduceat((n[0] > 0).astype(np.int64), starts),
+            "train_tokens": np.full(len(starts), tokens),
+            "base_score": np.add.reduceat(base, starts),
+            "score": np.add.reduceat(full, starts)})
+
+    numbered = texts.mapInArrow(
+        number, f"batch long, doc_id {kind}, trained boolean, text string")
+    return stage_lean(
+        numbered.groupBy("batch").cogroup(counts.groupBy("batch")).applyInArrow(
+            read, f"doc_id {kind}, trained boolean, n_tokens long, n_known "
+            "long, train_tokens long, base_score double, score double"),
+        "scores")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every document with a model of nine tenths of them."""
-    docs = read_documents(spark, folder)
+    """Score every document with a model of nine tenths of them.  A row without
+    doc_id belongs to neither part: it is scored, but not learned from."""
     part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10
-    model = train(docs.where(part != 0))
-    return score(docs, model).select(
-        "doc_id", (part == 0).alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
+    return score(read_documents(spark, folder), part != 0).select(
+        "doc_id", F.when(F.col("doc_id").isNotNull(), ~F.col("trained"))
+        .alias("held_out"), "n_tokens", "n_known", "train_tokens",
         "base_score", "score")

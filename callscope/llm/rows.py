@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from callscope.llm.words import BATCH_CHARS, slices
+from callscope.sources.sinks import stage
 from callscope.sources.tables import read_table, table_path
 
 
@@ -37,3 +38,16 @@ def map_texts(df: DataFrame, schema: str, work: Callable[..., tuple],
                      for values, field in zip(out, arrow)], schema=arrow)
 
     return df.mapInArrow(run, schema)
+
+
+def stage_lean(df: DataFrame, purpose: str) -> DataFrame:
+    """As ``stage``, but what Spark shuffled for ``df`` leaves the disks as soon
+    as the result is written, not when the driver next collects garbage."""
+    conf, name = df.sparkSession.conf, \
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        return stage(df, purpose)
+    finally:
+        conf.set(name, before)

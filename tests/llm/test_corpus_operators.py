@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from callscope.llm import bpe, language, line_dedup, lm, main_text
 from callscope.llm import phrase_index, repeats, simhash, spots, warc
@@ -234,71 +235,74 @@ def test_bpe_equals_the_library(spark, docs, rows):
         assert r.text == ours.decode(ours.encode(text))
 
 
-def test_language_model_is_a_distribution(spark, docs, rows):
-    model = lm.train(docs, min_share=0.0)
-    automaton = model.automaton
-    n = len(automaton.words)
-    assert n
-    unseen = 10 ** model.log_unigram(np.array([0.0]))[0]
-    # Words seen once have no state but belong to the root's distribution.
-    counts = np.array([r.n for r in model.counts.collect()], float)
-    root = (10 ** model.log_unigram(counts)).sum() + unseen
-    assert root == pytest.approx(1)
-    for state in range(n):
-        own = automaton.arcs // n == state
-        covered = automaton.arcs[own] % n
-        total = (10 ** automaton.weights[own]).sum() + 10 ** automaton.backoff[
-            state] * (1 - (10 ** automaton.root[covered]).sum())
-        assert total == pytest.approx(1)
-    scored = lm.score(docs, model).collect()
-    assert len(scored) == len(rows)
-    assert (sum(r.score for r in scored) > sum(r.base_score for r in scored))
-
-
-@pytest.mark.parametrize("min_share", [0.0, 0.004, 0.02])
-def test_language_model_scores(spark, docs, rows, min_share):
-    """Words and arcs that are joined count the same as those that every task
-    holds: any word seen twice is a state."""
-    texts = {i: re.findall(r"[^\x20\x09-\x0D]+", lower(t or "")) + [None]
-             for i, t, *_ in rows}
-    counts = Counter(w for t in texts.values() for w in t)
-    pairs = Counter(p for t in texts.values() for p in zip([None] + t, t))
-    total = sum(counts.values())
-    states = {w for w in counts if counts[w] >= 2 or w is None}
-    arcs = {p: n for p, n in pairs.items() if n >= 2 and states.issuperset(p)}
-    taken = Counter()
-    for (before, _), n in arcs.items():
-        taken[before] += n - lm.DISCOUNT
-
-    def chance(before, word):
-        root = (counts[word] + 0.1) / (total + 0.1 * (len(counts) + 1))
-        if before not in states:
-            return root
-        n = arcs.get((before, word))
-        direct = (n - lm.DISCOUNT) / counts[before] if n else 0
-        return direct + (1 - taken[before] / counts[before]) * root
-
-    scored = {r.doc_id: r.score for r in lm.score(
-        docs, lm.train(docs, min_share)).collect()}
-    for i, text in texts.items():
-        assert scored[i] == pytest.approx(sum(
-            math.log10(chance(*p)) for p in zip([None] + text, text)))
-
-
-def test_texts_of_one_task_are_scored_apart(spark, docs, rows):
-    """Several batches in one task, the later ones smaller."""
-    model = lm.train(docs, 1.0)
-    want = {r.doc_id: r for r in lm.score(docs, model).collect()}
+def test_language_model_is_a_distribution():
+    """After any state, the chances of all words and of an unseen one add up."""
+    counts = Counter({"a": 5, "b": 3, None: 2})
+    pairs = {"a": 2, "b": 1, None: 2}  # what followed "a", five in all
+    chance = 0
+    for word in [*counts, "unseen"]:
+        n = np.array([[5, counts[word], 2], [0, pairs.get(word, 0), 0]], float)
+        chance += 10 ** lm.log_chances(n, np.array([0, 3]), 10, 3)[1][1]
+    assert chance == pytest.approx(1)
+
+
+def expected_scores(rows, trained, order):
+    """Each text's token count, known tokens, base score and score."""
+    texts = [re.findall(r"[^\x20\x09-\x0D]+", lower(t or "")) + [None]
+             for _, t, *_ in rows]
+    runs = lambda text, k: zip(*(([None] * (k - 1) + text)[i:]
+                                 for i in range(k)))
+    counts = Counter(run for text, (i, *_) in zip(texts, rows) if trained(i)
+                     for k in range(1, order + 1) for run in runs(text, k))
+    words = {r[0]: n for r, n in counts.items() if len(r) == 1}
+    total = sum(words.values())
+    states = Counter()
+    for run, n in counts.items():
+        states[run[:-1]] += n
+
+    def chance(run):
+        if len(run) == 1:
+            return (counts[run] + 0.1) / (total + 0.1 * (len(words) + 1))
+        return (counts[run] + lm.PRIOR * chance(run[1:])) / (
+            states[run[:-1]] + lm.PRIOR)
+
+    return {i: (len(t), sum(w in words for w in t),
+                sum(math.log10(chance((w,))) for w in t),
+                sum(math.log10(chance(run)) for run in runs(t, order)))
+            for (i, *_), t in zip(rows, texts)}
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_language_model_scores(spark, docs, rows, order, monkeypatch):
+    """Several batches in one task, of different sizes, and many ranges."""
+    monkeypatch.setattr(lm, "TEXT_CHARS", 3000)
+    want = expected_scores(rows, lambda i: i % 4, order)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
-        found = lm.score(docs.repartition(1), model).collect()
+        found = lm.score(docs.coalesce(2), F.col("doc_id") % 4 != 0,
+                         order).collect()
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert len(found) == len(rows)
     for r in found:
-        assert r.n_known == want[r.doc_id].n_known <= r.n_tokens
-        assert r.base_score == pytest.approx(want[r.doc_id].base_score)
-        assert r.score == pytest.approx(want[r.doc_id].score)
+        assert r[2:4] == want[r.doc_id][:2]
+        assert r[5:] == pytest.approx(want[r.doc_id][2:])
+    known = [r for r in found if r.trained]
+    assert order == 1 or (sum(r.score for r in known)
+                          > sum(r.base_score for r in known))
+
+
+def test_language_model_odd_rows(spark):
+    """Made-up rows with missing and repeated ids, and nothing to learn from."""
+    rows = [(None, "a b"), (None, "c"), (1, "a b"), (1, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = lm.score(docs, F.col("doc_id") == 1).collect()
+    assert sorted((r.doc_id or 0, r.trained, r.n_tokens, r.n_known,
+                   r.train_tokens) for r in found) == [
+        (0, False, 2, 1, 4), (0, False, 3, 3, 4), (1, True, 1, 1, 4),
+        (1, True, 3, 3, 4)]
+    assert {r.score for r in lm.score(docs, False).collect()
+            if r.n_tokens == 1} == {0.0}
 
 
 def test_language_ids(spark):
@@ -379,7 +383,6 @@ def test_main_text(spark):
 def test_fingerprints(spark, rows):
     texts = [(i * 700, r[1]) for i, r in enumerate(rows)]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
-    from pyspark.sql import functions as F
     found = spots.with_next(docs, F.struct(F.coalesce("text", F.lit(""))
                                            .alias("text"))).collect()
     after = {a[0]: b[1] or "" for a, b in zip(texts, texts[1:] + texts[:1])}
@@ -401,7 +404,7 @@ def test_empty_tables(spark, docs):
                    repeats.remove_repeats(none),
                    phrase_index.contamination(none, items),
                    bpe.encode_texts(none, bpe.read_vocabulary()),
-                   lm.score(none, lm.train(none)),
+                   lm.score(none),
                    language.identify(none, language.train(labelled)),
                    main_text.extract(pages)):
         assert result.count() == 0
