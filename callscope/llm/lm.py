@@ -36,7 +36,7 @@ ADDED = 0.1
 # How often a state must be seen to be trusted by half.
 PRIOR = 4.0
 # Characters of text in a batch, and for each range of hashes.
-TEXT_CHARS = 8_000_000
+TEXT_CHARS = 5_000_000
 #: Stands for the end of a text, and for what comes before its start.
 END = np.uint64(1)
 _ONE = np.uint64(1)
@@ -93,13 +93,15 @@ def _unpack(data: bytes) -> np.ndarray:
 
 
 def _numbered(batches: Iterator[pa.RecordBatch]
-              ) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Batches of bounded text (last column), each with a number of its own
-    that is the same whenever the table is read."""
+              ) -> Iterator[tuple[int, pa.RecordBatch, list[str | None]]]:
+    """Batches of bounded text (last column) and their texts, each with a
+    number of its own that is the same whenever the table is read."""
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
-        for part in slices(batch.columns[-1].to_pylist(), TEXT_CHARS):
-            yield number, batch.slice(part.start, part.stop - part.start)
+        texts = batch.columns[-1].to_pylist()
+        for part in slices(texts, TEXT_CHARS):
+            yield (number, batch.slice(part.start, part.stop - part.start),
+                   texts[part])
             number += 1
 
 
@@ -114,13 +116,15 @@ def _count(texts: DataFrame, order: int, ranges: int) -> DataFrame:
     starts = np.minimum(starts, (1 << _KEY_BITS) - 1).astype(np.uint64)
 
     def send(batches):
-        for number, batch in _numbered(batches):
-            trained, text = (c.to_pylist() for c in batch.columns)
+        for number, batch, text in _numbered(batches):
             codes, first = token_codes(text)
-            other = np.repeat(~np.array(trained, bool), np.diff(first))
+            other = ~np.array(batch.column("trained").to_pylist(), bool)
             # The lowest bit tells runs that don't count.
-            keys = np.sort((runs(codes, first, order) << _ONE
-                            | other.astype(np.uint64)).ravel())
+            keys = runs(codes, first, order)
+            keys <<= _ONE
+            keys |= np.repeat(other.astype(np.uint64), np.diff(first))
+            keys = keys.ravel()
+            keys.sort()
             new = np.flatnonzero(np.append(
                 True, keys[1:] >> _ONE != keys[:-1] >> _ONE))
             n = np.diff(np.append(new, len(keys))) - np.add.reduceat(
@@ -189,7 +193,7 @@ def score(docs: DataFrame, trained: Column | bool = True,
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def number(batches):
-        for at, batch in _numbered(batches):
+        for at, batch, _ in _numbered(batches):
             yield pa.RecordBatch.from_arrays(
                 [pa.array([at] * batch.num_rows, pa.int64()), *batch.columns],
                 ["batch", *batch.schema.names])
