@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ ADDED = 0.1
 # How often a state must be seen to be trusted by half.
 PRIOR = 4.0
 # Characters of text in a batch, and for each range of hashes.
-TEXT_CHARS = 5_000_000
+TEXT_CHARS = 4_000_000
 #: Stands for the end of a text, and for what comes before its start.
 END = np.uint64(1)
 _ONE = np.uint64(1)
@@ -82,14 +83,16 @@ def log_chances(counts: np.ndarray, first: np.ndarray, tokens: int,
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Bytes of equal weight side by side: the high ones are mostly zero, which
-    compresses well when Spark moves them."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Compressed, with bytes of equal weight side by side, since the high ones
+    are mostly zero."""
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(
+        values.astype("<u8").view(np.uint8).reshape(-1, 8).T))
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(
-        8, -1).T).view("<u8").ravel()
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data),
+                           np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<u8").ravel()
 
 
 def _numbered(batches: Iterator[pa.RecordBatch]
