@@ -362,6 +362,32 @@ def test_warc_round_trip_and_damage(spark, tmp_path):
     assert cut[-1].problem == "cut off"
 
 
+def test_pages_with_one_id_are_archived_apart(spark, tmp_path):
+    """Equal pages refer to a page whose id another page has as well."""
+    pages = [(1, "u", "same"), (2, "u", "same"), (2, "u", "other text"),
+             (3, "u", ""), (None, None, None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string") \
+        .write.parquet(f"{tmp_path}/pages.parquet")
+    found = warc.archived_pages(spark, str(tmp_path)).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.record_type,
+                   r.refers_to or 0) for r in found) == [
+        (0, 0, "revisit", 3), (1, 4, "revisit", 2), (2, 4, "response", 0),
+        (2, 10, "response", 0), (3, 0, "response", 0)]
+
+
+def test_archives_are_read_by_many_tasks(spark, tmp_path):
+    table = spark.createDataFrame(
+        [(i, "u", f"page {i}") for i in range(60)],
+        "page_id long, url string, html string").repartition(6)
+    archives = spark.createDataFrame([], "path string, records long")
+    for i in range(6):
+        archives = archives.union(warc.write_archives(
+            table.where(F.col("page_id") % 6 == i), f"file://{tmp_path}/{i}"))
+    read = warc.read_archives(archives)
+    assert read.count() == 60
+    assert read.select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_main_text(spark):
     page = """<html><body><header>Top</header><nav><a href=x>Menu</a></nav>
     <div class="cookie-notice">We use cookies</div><article><h1>T {0}</h1>
