@@ -16,6 +16,10 @@ REPLY_KEYS = ["overall_sentiment", "provider_sentiment", "patient_sentiment",
 # Shortest '{' ... '}' that holds no line break: the original one-line rule.
 SINGLE_LINE_OBJECT = r"\{[^\n\r]*?\}"
 
+# What stands before a number outside all strings, and the number.
+_NUMBER = (r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+           r'(-?\d++(?:\.\d++)?+(?:[eE][+-]?\d++)?+)')
+
 _REPLY_SCHEMA = T.StructType([T.StructField(k, T.StringType(), True)
                               for k in REPLY_KEYS])
 
@@ -46,12 +50,17 @@ def parse_reply(reply="raw_llm_response") -> Column:
     Parsing starts at the first '{' and stops at the end of the first
     complete object, so pretty-printed, fenced, nested or trailing-prose
     replies are read.  Keys match exactly; a repeated key keeps its last
-    value; booleans and numbers come back as their JSON text.  Anything that
-    is not a complete object gives NULL fields.
+    value; booleans and numbers come back as they are written (1.50 stays
+    1.50).  Anything that is not a complete object gives NULL fields.
     """
     body = from_first_brace(reply)
     parsed = F.from_json(body, _REPLY_SCHEMA, {"mode": "PERMISSIVE"})
-    return F.when(is_json_object(body), parsed)
+    # The parser rounds and reformats numbers, but not strings.
+    quoted = F.from_json(F.regexp_replace(body, _NUMBER, '$1"$2"'),
+                         _REPLY_SCHEMA, {"mode": "PERMISSIVE"})
+    fields = [F.when(parsed[k].rlike(r"^[{\[]"), parsed[k]).otherwise(
+        quoted[k]).alias(k) for k in REPLY_KEYS]
+    return F.when(is_json_object(body), F.struct(*fields))
 
 
 def parse_reply_single_line(reply="raw_llm_response") -> Column:

@@ -20,8 +20,10 @@ from callscope.operators import intervals as iv
 from callscope.operators import segments as seg
 from callscope.operators import transcripts as tr
 from callscope.operators.clients import onnx_classifier_factory
-from callscope.plans import calibration, insights_job, stored_audio
+from callscope.plans import (calibration, insights_job, segment_tables,
+                             stored_audio)
 from callscope.plans import reports as rp
+from callscope.session import new_work_dir
 from callscope.sources.tables import read_named, read_segments, table_path
 
 
@@ -104,9 +106,13 @@ def call_insights_model(spark, folder):
 # --- segments ----------------------------------------------------------------
 
 def load_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Segments under the declared schema with status, channel and role."""
+    """Store usable segments and quarantined ones in a table each, in the shared
+    folder, and return the rows of both with status, channel and role."""
     raw = read_segments(spark, table_path(folder, "call_segments"))
-    return seg.normalize_segments(raw)
+    clean, quarantined = segment_tables.store_segments(
+        raw, new_work_dir(spark, "clean-segments"),
+        new_work_dir(spark, "quarantined-segments"))
+    return clean.union(quarantined)
 
 
 def distinct_calls(spark, folder):
@@ -150,7 +156,9 @@ def segment_repeats(spark, folder):
 
 
 def dedup_segments(spark, folder):
-    return seg.dedup_segments(_segments(spark, folder))
+    """Store each segment once, in a table in the shared folder."""
+    return segment_tables.store_distinct_segments(
+        _segments(spark, folder), new_work_dir(spark, "distinct-segments"))
 
 
 def call_segment_profile(spark, folder):
