@@ -15,7 +15,8 @@ MAX_DEPTH = 100
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|math)"
+    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|"
+    r"annotation-xml|annotation)"
     r"\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)"
@@ -23,7 +24,14 @@ _TOKEN = re.compile(
     r"|<(?P<end2>/?)(?P<tag2>[a-zA-Z][^\s/>]*)[^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE)
 _ATTRIBUTE = re.compile(
-    r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+    r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# Class names that say what an element has, not what it is.
+_STATE = re.compile(r"(?<!\S)(?:(?:has|with|without|no)[-_]\S+"
+                    r"|\S+[-_](?:open|closed|enabled|disabled|on|off))(?!\S)",
+                    re.I)
+# The ids of these are made of their own words, as aims of links.
+_TEXT_TAGS = set("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figure"
+                 .split())
 _BLOCKS = set(
     "address article aside blockquote body button center dd details dialog div "
     "dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header "
@@ -60,13 +68,14 @@ class Block:
     linked: int
 
 
-def _names(attributes: str) -> frozenset[str]:
-    """Words in the class, id and role; numbers, which tell pages apart, are
-    left out."""
+def _names(tag: str, attributes: str) -> frozenset[str]:
+    """Words in the class, id and role that tell what an element is; numbers,
+    which tell pages apart, are left out."""
     if "=" not in attributes:
         return frozenset()
-    found = " ".join(b or c or d for _, b, c, d
-                     in _ATTRIBUTE.findall(attributes))
+    found = _STATE.sub(" ", " ".join(
+        b or c or d for name, b, c, d in _ATTRIBUTE.findall(attributes)
+        if name.lower() != "id" or tag not in _TEXT_TAGS))
     return frozenset(re.findall(r"[a-z]+", re.sub(
         r"([a-z])([A-Z])", r"\1 \2", found).lower()))
 
@@ -131,7 +140,7 @@ def parse(page: str) -> tuple[Element, list[Block]]:
         if tag in _VOID:
             continue
         above = open_[-1]
-        element = Element(tag, _names(token["attributes"] or ""), above,
+        element = Element(tag, _names(tag, token["attributes"] or ""), above,
                           above.depth + 1)
         if element.depth <= MAX_DEPTH:
             above.children.append(element)

@@ -406,6 +406,20 @@ def test_main_text(spark):
     assert parse("")[1] == []
 
 
+@pytest.mark.parametrize("page,text", [
+    ("<div class='has-sidebar'><article><p>Body</p></article></div>", "Body"),
+    ("<article class='post comments-open'><p>Body</p></article>", "Body"),
+    ("<article><h2 id='the-search'>Head</h2><p id=search-on>A</p></article>",
+     "Head\nA"),
+    ("<article><p>So <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1"
+     "</annotation></math>.</p></article>", "So x=1."),
+    ("<article><p data-id='ad'>A</p><div class='ad-slot'>Buy</div>"
+     "<div id=comments class='list-open'><p>Nice</p></div></article>", "A")])
+def test_names_tell_what_an_element_is(page, text):
+    assert "\n".join(b.text for b in main_text.text_blocks(
+        parse(page)[1])) == text
+
+
 def test_fingerprints(spark, rows):
     texts = [(i * 700, r[1]) for i, r in enumerate(rows)]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
