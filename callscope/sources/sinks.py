@@ -78,11 +78,18 @@ def append(df: DataFrame, target: str, schema: T.StructType) -> None:
         out.write.mode("append").saveAsTable(target)
 
 
-def stage(df: DataFrame, purpose: str) -> DataFrame:
+def stage(df: DataFrame, purpose: str,
+          partition_by: str | None = None) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared work folder and read
-    it back, cutting its lineage (safe against lost executors)."""
+    it back, cutting its lineage (safe against lost executors).  A filter on the
+    column ``partition_by`` then reads the files of its values only."""
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
+    if partition_by:
+        df.hint("rebalance", partition_by).write.partitionBy(
+            partition_by).parquet(path)
+        # Without rows there is no file to take the columns from.
+        return spark.read.schema(df.schema).parquet(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 

@@ -58,3 +58,15 @@ def test_a_stopped_swap_leaves_a_whole_table(spark, tmp_path, monkeypatch,
 def test_missing_table_reads_empty(spark, tmp_path):
     assert contents(spark, str(tmp_path / "none")) == []
     assert contents(spark, str(tmp_path / "no" / "folder")) == []
+
+
+def test_a_filter_reads_the_staged_files_of_its_value(spark):
+    rows = spark.range(40).selectExpr("id AS x", "CAST(id % 4 AS INT) AS part")
+    staged = sinks.stage(rows, "parts", "part")
+    part = staged.where("part = 2")
+    assert sorted(r.x for r in part.collect()) == list(range(2, 40, 4))
+    files = {r[0] for r in part.select("_metadata.file_path").collect()}
+    assert files and all("/part=2/" in f for f in files)
+    assert "PartitionFilters: [isnotnull(part" in part._jdf.queryExecution(
+        ).toString()
+    assert sinks.stage(rows.limit(0), "parts", "part").count() == 0
