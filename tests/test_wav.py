@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import struct
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -82,6 +83,16 @@ def test_chunk_stats():
     assert rms == pytest.approx(np.sqrt(12.5))
 
 
+def test_chunk_stats_hold_little_of_a_long_chunk():
+    chunk = np.broadcast_to(np.float32(-0.5), 20_000_000)
+    tracemalloc.start()
+    found = wav.chunk_stats(chunk)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == (20_000_000, False, 0.5, 0.5)
+    assert peak < 4 << 20
+
+
 def long_wav_header(samples: np.ndarray, rate: int) -> bytes:
     """The samples as an RF64 file, whose sizes have 64 bits."""
     data = samples.astype("<i2").tobytes()
