@@ -153,6 +153,18 @@ def test_one_recording_is_cut_by_several_tasks(spark, calls):
     assert whole.exceptAll(cut).count() == 0
 
 
+def test_pieces_of_a_long_call_hold_neighbours(spark):
+    rows = [("long.wav", "LEFT", "x", float(at), at + 2.0)
+            for at in range(0, 5 * 3600, 600)]
+    segments = spark.createDataFrame(rows, "audio_filename string, speaker "
+                                     "string, text string, start double, end double")
+    pieces = ej.manifest(segments, segments, piece_rows=10).collect()
+    assert len(pieces) == 5
+    for piece in pieces:
+        starts = [s.start for s in piece.segments]
+        assert len(starts) == 6 and max(starts) - min(starts) == 3000
+
+
 def test_catalog_table_target(spark, calls):
     """A catalog table gets one append per commit group and resumes."""
     segments, load, _tmp = calls
