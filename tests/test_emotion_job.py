@@ -165,6 +165,22 @@ def test_pieces_of_a_long_call_hold_neighbours(spark):
         assert len(starts) == 6 and max(starts) - min(starts) == 3000
 
 
+def test_a_long_run_has_few_waves(spark, tmp_path, monkeypatch):
+    rows = [(f"{i:04}.wav", "LEFT", "x", 0.0, 2.0) for i in range(300)]
+    segments = spark.createDataFrame(rows, "audio_filename string, speaker "
+                                     "string, text string, start double, end double"
+                                     ).withColumn("ingested_at", F.lit(0))
+    waves, score = [], ej.score_calls
+    monkeypatch.setattr(ej, "score_calls", lambda *a, **k: waves.append(1)
+                        or score(*a, **k))
+    monkeypatch.setattr(ej, "WAVES", 2)
+    run = ej.run_emotions(
+        spark, segments, str(tmp_path / "emotions"),
+        lambda calls: calls.select("audio_filename", F.lit("/none").alias("path")),
+        length_model, calls_per_commit=1)
+    assert len(waves) == 2 and run.attempted.count() == 300
+
+
 def test_catalog_table_target(spark, calls):
     """A catalog table gets one append per commit group and resumes."""
     segments, load, _tmp = calls
