@@ -76,7 +76,7 @@ def score_long_segments(segments: DataFrame, stored: DataFrame,
     best = F.array_max("mean")
     label = F.get(F.array(*map(F.lit, EMOTION_LABELS)),
                   F.array_position("mean", best).cast("int") - 1)
-    found = sinks.stage(found.select(
+    found = sinks.stage_large_rows(found.select(
         *TIMING, "pieces", F.coalesce(label, F.lit("neutral"))
         .alias("emotion_label"), F.coalesce(F.round(best, 2), F.lit(0.0))
         .alias("confidence")), "long-emotions")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from callscope.sources import sinks
@@ -70,3 +72,20 @@ def test_a_filter_reads_the_staged_files_of_its_value(spark):
     assert "PartitionFilters: [isnotnull(part" in part._jdf.queryExecution(
         ).toString()
     assert sinks.stage(rows.limit(0), "parts", "part").count() == 0
+
+
+def test_long_arrays_are_stored_in_short_row_groups(spark):
+    """Readers take the rows of a group at once.  The session keeps its own
+    settings."""
+    name = "spark.sql.parquet.columnarReaderBatchSize"
+    before = spark.conf.get(name)
+    rows = spark.range(0, 60, 1, 1).select("id", F.array_repeat(
+        F.col("id").cast("float"), 200_000).alias("waveform"))
+    staged = sinks.stage_large_rows(rows, "long-arrays", 16)
+    assert spark.conf.get(name) == before
+    file, = staged.inputFiles()
+    groups = pq.ParquetFile(file.removeprefix("file://")).metadata
+    assert max(groups.row_group(i).num_rows
+               for i in range(groups.num_row_groups)) <= 16
+    assert staged.select(F.sum("id"), F.min(F.size("waveform"))).first()[:] == (
+        1770, 200_000)
