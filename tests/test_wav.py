@@ -9,7 +9,7 @@ import tracemalloc
 import numpy as np
 import pytest
 
-from callscope.operators import wav
+from callscope.operators import audio, wav
 
 
 def test_pcm_round_trip_keeps_samples_and_channels():
@@ -117,3 +117,45 @@ def test_open_file_reads_as_bytes_do(make, rate):
         np.testing.assert_array_equal(
             wav.resample(opened.channel(1), rate, 16000, a, b),
             wav.resample(whole.channel(1), rate, 16000, a, b))
+
+
+def test_resampling_reads_a_file_about_once(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    levels = np.repeat(rng.integers(-3, 4, (300, 2)) * 1000, 2000, axis=0)
+    data = wav.pcm_bytes(levels, 48000)
+    log = tmp_path / "sizes"
+
+    def fetch(row):
+        class Counted(io.BytesIO):
+            def read(self, size=-1):
+                found = super().read(size)
+                with open(log, "a") as f:
+                    f.write(f"{len(found)}\n")
+                return found
+        return Counted(data)
+
+    rows = audio.resample_recordings(
+        spark.createDataFrame([("a.wav",)], "path string"), "path",
+        fetch).collect()
+    assert [tuple(r)[:4] for r in rows] == [("a.wav", 48000, 2, 200_000)]
+    assert rows[0]["max_dev"] <= 0.02
+    assert sum(map(int, log.read_text().split())) < 1.1 * len(data)
+
+
+def test_unusable_samples_spoil_only_what_they_are_part_of():
+    x = np.ones(5000, np.float32)
+    x[2500] = np.nan
+    bad = np.flatnonzero(np.isnan(wav.resample_quickly(
+        x, 48000, 16000, 0, 1667)))
+    assert bad.size and abs(bad * 3 - 2500).max() <= wav.kernel_half_width(
+        48000, 16000)
+
+
+@pytest.mark.parametrize("rate", [8000, 11025, 16000, 44100, 48000])
+def test_both_ways_to_resample_agree(rate):
+    x = np.random.default_rng(3).integers(-30000, 30000, 50_001).astype("<i2")
+    n = wav.out_frames(len(x), rate, 16000)
+    for start, stop in ((0, n), (n // 3, n // 2), (n - 7, n)):
+        np.testing.assert_allclose(
+            wav.resample_quickly(x, rate, 16000, start, stop),
+            wav.resample(x, rate, 16000, start, stop), rtol=1e-6, atol=1e-3)
