@@ -75,6 +75,32 @@ def _duck_folder(tmp_path, full):
     return str(folder)
 
 
+def test_transcripts_of_other_calls_are_not_written_again(spark, tmp_path):
+    target = tmp_path / "transcripts"
+    update = transcripts.TranscriptUpdater(str(target), str(tmp_path / "state"),
+                                           buckets=1)
+
+    def arrive(batch_id, *rows):
+        update(spark.createDataFrame([(*row, T0) for row in rows],
+                                     schemas.SEGMENTS), batch_id)
+        return {f: f.stat().st_mtime_ns for f in target.rglob("*.parquet")}
+
+    # Made-up lines.
+    first = arrive(0, ("a.wav", "LEFT", "one", 0.0, 1.0),
+                   ("b.wav", "LEFT", "alone", 0.0, 1.0))
+    last = arrive(1, ("a.wav", "RIGHT", "two", 1.0, 2.0),
+                  ("c.wav", "LEFT", "new", 0.0, 1.0))
+    assert first.items() <= last.items()
+    new = spark.read.parquet(*[str(f) for f in last.keys() - first.keys()])
+    assert {r["audio_filename"] for r in new.collect()} == {"a.wav", "c.wav"}
+    arrive(1, ("a.wav", "RIGHT", "two", 1.0, 2.0),
+           ("c.wav", "LEFT", "new", 0.0, 1.0))
+    assert {tuple(r) for r in transcripts.read_transcripts(
+        spark, str(target)).collect()} == {
+        ("a.wav", "LEFT: one\nRIGHT: two", 2), ("b.wav", "LEFT: alone", 1),
+        ("c.wav", "LEFT: new", 1)}
+
+
 def test_transcripts_ignore_arrival_order(spark, tmp_path):
     full, stream = _source(spark, tmp_path, newest_first=True)
     target = str(tmp_path / "transcripts")
