@@ -4,13 +4,14 @@ One entry point, :func:`update_insights`, runs the table migration, the
 analysis of every pending call and the registry enrichment, in that order,
 then appends the new rows by column name, group by group.  A call counts as done
 once it has any insights row, so a second run sends no request, and a restart
-after a stop repeats the requests of one group only.  Model replies are staged in the shared
-work folder before anything reads them twice, so each pending call costs
-exactly one request per run.
+after a stop repeats the requests of one group only.  Model replies are staged in
+the shared work folder before anything reads them twice, so each pending call
+costs exactly one request per run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -31,8 +32,10 @@ from callscope.sources.tables import is_path
 
 KEY = "audio_filename"
 FILE = "file_name"
-# Calls whose insights are committed together.
+# Calls whose insights are committed together, and the commits of a long run, which
+# has larger ones: each takes some Spark jobs, whatever its size.
 CALLS_PER_COMMIT = 10_000
+COMMITS = 8
 OUTPUT_COLUMNS = ["file_name", "overall_sentiment", "provider_sentiment",
                   "patient_sentiment", "call_topic", "issue_resolved",
                   "billing_mentioned", "raw_llm_response", "call_date",
@@ -75,6 +78,17 @@ def _rejects(df: DataFrame, stage: str, reason) -> DataFrame:
                       else F.lit(reason)).alias("reason"))
 
 
+def rows_by_wave(segments: DataFrame, waves: DataFrame, count: int
+                 ) -> Callable[[int], DataFrame]:
+    """Where the rows of a wave's calls are read.  ``waves`` has the ``_wave`` of
+    each call; rows of several waves are stored by wave, so that each reads its
+    own calls only."""
+    if count < 2:
+        return lambda wave: segments
+    stored = sinks.stage(segments.join(waves, KEY), "segments-by-wave", "_wave")
+    return lambda wave: stored.where(F.col("_wave") == wave).drop("_wave")
+
+
 def analyse_calls(segments: DataFrame, calls: DataFrame, metadata: DataFrame,
                   factory: ClientFactory, parse_mode: str = "json",
                   concurrency: int | None = None) -> InsightRun:
@@ -125,19 +139,19 @@ def update_insights(spark: SparkSession, segments: DataFrame,
                     metadata: DataFrame, target: str, factory: ClientFactory,
                     parse_mode: str = "json", full_refresh: bool = False,
                     max_calls: int = 0, concurrency: int | None = None,
-                    calls_per_commit: int = CALLS_PER_COMMIT) -> InsightRun:
+                    calls_per_commit: int | None = None) -> InsightRun:
     """Migrate, analyse every pending call, enrich, and commit.
 
     ``full_refresh`` treats every call as pending and replaces the table's
     contents; otherwise new rows are appended by column name.  ``max_calls``
     (0: no limit) takes the first pending calls by file name.  Without
     ``full_refresh``, ``calls_per_commit`` calls are analysed and committed at a
-    time.
+    time; by default CALLS_PER_COMMIT, or more in runs of over COMMITS commits.
     """
     migrate(spark, target)
 
-    def analyse(calls: DataFrame) -> InsightRun:
-        run = analyse_calls(segments, calls, metadata, factory, parse_mode,
+    def analyse(rows: DataFrame, calls: DataFrame) -> InsightRun:
+        run = analyse_calls(rows, calls, metadata, factory, parse_mode,
                             concurrency)
         return InsightRun(sinks.stage(run.rows, "insights-new"), run.rejects)
 
@@ -145,18 +159,23 @@ def update_insights(spark: SparkSession, segments: DataFrame,
         calls = distinct_calls(segments)
         if max_calls:
             calls = calls.orderBy(KEY).limit(max_calls)
-        run = analyse(calls)
+        run = analyse(segments, calls)
         sinks.overwrite(run.rows, target, schemas.INSIGHTS)
         return run
     pending = pending_calls(segments, read_insights(spark, target), FILE)
     if max_calls:
         pending = pending.orderBy(KEY).limit(max_calls)
-    groups = sinks.stage(commit_groups(pending, calls_per_commit),
-                         "insight-groups")
-    last = groups.agg(F.max("commit_group")).first()[0]
+    groups = sinks.stage(commit_groups(
+        pending, calls_per_commit or CALLS_PER_COMMIT), "insight-groups")
+    last = groups.agg(F.max("commit_group")).first()[0] or 0
+    size = 1 if calls_per_commit else -(-(last + 1) // COMMITS)
+    count = last // size + 1
+    waves = groups.select(KEY, F.floor(F.col("commit_group") / size).cast("int")
+                          .alias("_wave"))
+    rows = rows_by_wave(segments, waves, count)
     runs = []
-    for group in range(1 if last is None else last + 1):
-        run = analyse(groups.where(F.col("commit_group") == group))
+    for wave in range(count):
+        run = analyse(rows(wave), waves.where(F.col("_wave") == wave))
         sinks.append(run.rows, target, schemas.INSIGHTS)
         runs.append(run)
     return InsightRun(reduce(DataFrame.unionByName, [r.rows for r in runs]),

@@ -182,6 +182,19 @@ def test_failed_calls_are_asked_again(spark, tmp_path):
         [("a.wav", good)] + [(n, t or "") for n, t in old[2:]])
 
 
+def test_long_runs_have_larger_commits(spark, tmp_path, monkeypatch):
+    seg, meta = _tables(spark)
+    monkeypatch.setattr(job, "CALLS_PER_COMMIT", 1)
+    monkeypatch.setattr(job, "COMMITS", 2)
+    commits, append = [], job.sinks.append
+    monkeypatch.setattr(job.sinks, "append", lambda df, *more: (
+        commits.append(df.count()), append(df, *more)))
+    run = job.update_insights(spark, seg, meta, str(tmp_path / "insights"),
+                              echo_model)
+    assert commits == [2, 1]
+    assert run.rows.count() == 3
+
+
 def test_full_refresh_keeps_one_row_per_call(spark, tmp_path):
     seg, meta = _tables(spark)
     target = str(tmp_path / "insights_full")
