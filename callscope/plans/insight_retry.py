@@ -19,8 +19,9 @@ from callscope.operators import insights as ins
 from callscope.operators.llm import ClientFactory, complete
 from callscope.operators.numbering import number_rows
 from callscope.operators.transcripts import build_prompts, build_transcripts
-from callscope.plans.insights_job import (FILE, KEY, OUTPUT_COLUMNS, migrate,
-                                          read_insights)
+from callscope.plans.insights_job import (CALLS_PER_COMMIT, COMMITS, FILE, KEY,
+                                          OUTPUT_COLUMNS, migrate,
+                                          read_insights, rows_by_wave)
 from callscope.sources import sinks
 from callscope.sources.tables import is_path
 
@@ -60,11 +61,13 @@ class Retry:
 
 
 def retry_failed(spark: SparkSession, segments: DataFrame, metadata: DataFrame,
-                 target: str, ask: Ask, calls_per_commit: int = 10) -> Retry:
+                 target: str, ask: Ask, calls_per_commit: int | None = None
+                 ) -> Retry:
     """Ask about every failed call once and repair the insights table.
 
     One new row replaces all rows of a repaired call.  Calls without segments
-    are not asked about.
+    are not asked about.  ``calls_per_commit`` bounds the requests that a stop can
+    lose; without it, a long run has at most COMMITS commits.
     """
     migrate(spark, target)
     kept = f"{target.rstrip('/')}-retried" if is_path(target) else \
@@ -79,10 +82,16 @@ def retry_failed(spark: SparkSession, segments: DataFrame, metadata: DataFrame,
         "retry-calls")
     outcomes = [earlier.select(*OUTPUT_COLUMNS, F.lit("repaired")
                                .alias("outcome"))]
-    for first in range(0, open_calls.count(), calls_per_commit):
-        calls = open_calls.where(F.col("at").between(
-            first, first + calls_per_commit - 1)).select(FILE)
-        found = sinks.stage(_answers(segments, metadata, calls, ask),
+    total = open_calls.count()
+    size = calls_per_commit or max(CALLS_PER_COMMIT, -(-total // COMMITS))
+    count = -(-total // size)
+    waves = open_calls.select(F.col(FILE).alias(KEY), F.floor(
+        F.col("at") / size).cast("int").alias("_wave"))
+    own_rows = rows_by_wave(segments, waves, count)
+    for wave in range(count):
+        calls = waves.where(F.col("_wave") == wave).select(
+            F.col(KEY).alias(FILE))
+        found = sinks.stage(_answers(own_rows(wave), metadata, calls, ask),
                             "retry-answers")
         sinks.append(found.where("outcome = 'repaired'"), kept,
                      schemas.INSIGHTS)

@@ -14,6 +14,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from callscope import schemas
 from callscope.operators.llm import complete
 from callscope.plans import insight_retry
 from callscope.plans import insights_job as job
@@ -182,6 +183,27 @@ def test_failed_calls_are_asked_again(spark, tmp_path):
         [("a.wav", good)] + [(n, t or "") for n, t in old[2:]])
 
 
+def test_many_failed_calls_are_asked_about_together(spark, tmp_path):
+    _seg, meta = _tables(spark)
+    target = str(tmp_path / "insights")
+    names = [f"{i}.wav" for i in range(12)]
+    spark.createDataFrame([(n, "prose") for n in names], "file_name string, "
+                          "raw_llm_response string").write.parquet(target)
+    # Made-up lines.
+    seg = spark.createDataFrame([(n, "LEFT", n, 0.0, 1.0, None) for n in names],
+                                schemas.SEGMENTS)
+    asked = []
+
+    def ask(transcripts):
+        asked.append(transcripts.count())
+        return transcripts.selectExpr(
+            "audio_filename", """'{"call_topic": "refill"}' AS response""")
+
+    rows = insight_retry.retry_failed(spark, seg, meta, target, ask).rows
+    assert rows.where("outcome = 'repaired'").count() == 12
+    assert asked == [12]
+
+
 def test_long_runs_have_larger_commits(spark, tmp_path, monkeypatch):
     seg, meta = _tables(spark)
     monkeypatch.setattr(job, "CALLS_PER_COMMIT", 1)
