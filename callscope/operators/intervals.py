@@ -66,14 +66,17 @@ def talk_time(segments: DataFrame, bucket_s: float = BUCKET_S) -> DataFrame:
     left = pieces.where(F.col("role") == "LEFT").select(
         KEY, "bucket", F.col("ps").alias("ls"), F.col("pe").alias("le"))
     right = pieces.where(F.col("role") == "RIGHT").select(
-        KEY, "bucket", F.col("ps").alias("rs"), F.col("pe").alias("re"))
+        F.col(KEY).alias("_call"), F.col("bucket").alias("_bucket"),
+        F.col("ps").alias("rs"), F.col("pe").alias("re"))
+    # Segments without a file name count as one call, here as in the sums.
+    same_call = F.col(KEY).eqNullSafe(F.col("_call"))
     # Pieces of one side are disjoint, so the positive pairwise overlaps of
     # LEFT and RIGHT pieces in a bucket add up to the intersection.
     ov = F.least("le", "re") - F.greatest("ls", "rs")
-    inter = (left.join(right, [KEY, "bucket"])
+    inter = (left.join(right, same_call & (F.col("bucket") == F.col("_bucket")))
              .where(F.least("le", "re") > F.greatest("ls", "rs"))
-             .groupBy(KEY).agg(F.sum(ov).alias("overlap_seconds")))
-    return length.join(inter, KEY, "left").select(
+             .groupBy("_call").agg(F.sum(ov).alias("overlap_seconds")))
+    return length.join(inter, same_call, "left").select(
         KEY, "left_seconds", "right_seconds",
         F.coalesce("overlap_seconds", F.lit(0.0)).alias("overlap_seconds"))
 
